@@ -10,11 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01").cast("date")
-
-
 def _bin(date_col, bin_days: int):
-    return F.floor(F.datediff(date_col, _EPOCH) / bin_days).cast("long")
+    return F.floor(F.unix_date(date_col) / bin_days).cast("long")
 
 
 def point_in_interval(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,8 @@ def exact_positions(
     """Adds ``_pos`` (0-based position by ``order`` within ``groups``) and ``_n`` (group size)."""
     order, groups = list(order), list(groups)
     keys = groups + order
+    # three passes read the input (count, sample, numbering): keep it after the first
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     total = df.count()
     fraction = min(1.0, 40.0 * buckets / max(total, 1))
     sample = sorted((tuple(r) for r in df.select(*keys).sample(False, fraction, seed).collect()), key=_sort_key)

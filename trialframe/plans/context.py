@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +43,12 @@ class StudyContext:
 
     @cached_property
     def cohort(self) -> DataFrame:
+        """The cohort, kept in memory (spilling to disk) because most jobs read it several
+        times; one row per person, so it is small next to the event tables."""
         return cohort_ops.covid_cohort(
             self.t.person, self.t.measurement, self.t.condition_occurrence, self.members,
             self.t.manifest_safe_harbor, self.as_of,
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     # events
     @cached_property
