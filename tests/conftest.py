@@ -8,8 +8,9 @@ from trialframe.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app="trialframe-tests")
-    session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+    session = build_session(
+        "local[4]", shuffle_partitions=8, app="trialframe-tests", checkpoint_dir=tempfile.mkdtemp(prefix="run-")
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
