@@ -50,6 +50,10 @@ class StageStore:
         finished = self.done(name)
         if finished is None:
             attempt = f"{self.base}/{name}/attempt-{len(self._attempts(name)):04d}"
-            build().write.mode("errorifexists").parquet(attempt)
+            df = build()
+            writer = df.write.mode("errorifexists")
+            if "_status" in df.columns:
+                writer = writer.partitionBy("_status")
+            writer.parquet(attempt)
             finished = attempt
         return self.spark.read.parquet(finished)
