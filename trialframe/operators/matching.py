@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from trialframe.operators.ranking import exact_positions
+from trialframe.session import ship_package
 
 
 def _segments_schema(exact: list[str], exact_types) -> StructType:
@@ -82,6 +83,7 @@ def match_nearest(
     weights = 1, exact keys). The caliper is ``caliper_sd`` times the sample SD of the
     score over all records."""
     exact = list(exact)
+    ship_package(records.sparkSession)
     recs = records.select(key, treatment, score, *exact)
     caliper = recs.select(F.stddev_samp(score) * caliper_sd).scalar()
     blocks = recs.groupBy(*exact, F.col(score).alias("score"), F.col(treatment).alias("arm")).agg(

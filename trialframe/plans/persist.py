@@ -9,11 +9,22 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.session import new_run_folder, work_root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and return the checkpointed frame.
+
+    The frame is kept in memory first, so the checkpoint write reuses the computed rows
+    instead of running the plan a second time.
+    """
+    work_root(df.sparkSession)
+    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+
+
 def persist_result(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under a fresh folder for ``name`` and return the written table."""
     path = new_run_folder(spark, name)

@@ -18,8 +18,8 @@ from trialframe.operators import labs, matching, propensity, ranking, reports, s
 from trialframe.operators.concepts import pivot_flags
 from trialframe.operators.deaths import vaccine_doses
 from trialframe.plans.context import StudyContext
-from trialframe.plans.persist import StageStore
-from trialframe.session import work_root
+from trialframe.plans.persist import StageStore, cut_lineage
+from trialframe.session import ship_package, work_root
 
 # Named groups that OR raw concept flags together (sheet prefixes, upper case).
 FLAG_GROUPS = {
@@ -194,94 +194,128 @@ def trial_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel(StudyContext(spark, tables_dir))
 
 
-# Ordered eligibility cascade: (step, description, condition that keeps the row).
-def cascade(long_horizon: bool = False) -> list[tuple[int, str, Column]]:
-    c = F.col
+# The ordered eligibility cascade. Each step is (label, description, condition kept).
+# Steps 1-12 and 14-18 are row-local; step 13 (the site has a treated person among the
+# rows left after step 12) and step 19 (top sites, after the quantile bins) look across
+# rows, so the cascade runs as two row-local passes around step 13.
+def _event_free_before(last: str) -> Column:
+    """The last event before the index is more than 10 days before the trial date."""
+    return F.col(last).isNull() | (F.date_sub("date", 10) > F.col(last))
+
+
+def _event_free_until(first: str) -> Column:
+    """No event from the index date up to the day after the trial date."""
+    return F.col(first).isNull() | (F.col("date") < F.date_sub(F.col(first), 1))
 
-    def free(last: str, first: str) -> Column:
-        """No event within 10 days before the trial date, none from index to date + 1."""
-        return (c(last).isNull() | (F.date_sub("date", 10) > c(last))) & (
-            c(first).isNull() | (c("date") < F.date_sub(c(first), 1))
-        )
 
+def cascade_before_sites(long_horizon: bool = False) -> list[tuple[str, str, Column]]:
+    c = F.col
     steps = [
-        (1, "trial day 1-5", c("trial") <= 5),
-        (2, "BMI known", c("last_bmi").isNotNull()),
-        (3, "eGFR within 365 days", c("egfr_date") >= F.date_sub("date", 365)),
-        (4, "adult", F.datediff("date", "date_of_birth") / 365.25 >= 18),
-        (5, "not treated earlier", c("state") <= 1),
-        (6, "alive at date + 1", c("death_date").isNull() | (c("death_date") > F.date_add("date", 1))),
-        (7, "no recent or ongoing hospitalisation", free("hosp_pre", "hosp_post")),
-        (9, "no recent or ongoing ED visit", free("ed_pre", "ed_post")),
-        (10, "no recent or ongoing oxygen", free("oxygen_pre", "oxygen_post")),
-        (11, "28 days of follow-up data", F.datediff("end_day", "date") + 1 >= 28),
-        (12, "a year of prior data", F.datediff("date", "first_fact_date") >= 365),
-        (14, "no contraindicated drug", c("contraindicated_drug") == 0),
-        (15, "no contraindicated condition", (c("contraindicated_condition") == 0) & (c("egfr_exclusion") == 0)),
-        (16, "no other treatment", c("other_treatment") == 0),
-        (17, "aged 65 or with a risk factor", (c("age") >= 65) | (c("risk_factor_any") == 1)),
-        (18, "deprivation index known", c("sdoh2_by_preferred_county").isNotNull()),
+        ("1", "trial day 1-5", c("trial") <= 5),
+        ("2", "BMI known", c("last_bmi").isNotNull()),
+        ("3", "eGFR within 365 days", c("egfr_date") >= F.date_sub("date", 365)),
+        ("4", "adult", F.datediff("date", "date_of_birth") / 365.25 >= 18),
+        ("5", "not treated earlier", c("state") <= 1),
+        ("6", "alive at date + 1", c("death_date").isNull() | (c("death_date") > F.date_add("date", 1))),
+        ("7", "no hospitalisation in the 10 days before", _event_free_before("hosp_pre")),
+        ("8", "no hospitalisation from index to date + 1", _event_free_until("hosp_post")),
+        ("9", "no recent or ongoing ED visit", _event_free_before("ed_pre") & _event_free_until("ed_post")),
+        ("10", "no recent or ongoing oxygen", _event_free_before("oxygen_pre") & _event_free_until("oxygen_post")),
+    ]
+    if long_horizon:
+        steps.append(("10a", "no post-acute condition before index", c("prevalent") == 0))
+    steps += [
+        ("11", "28 days of follow-up data", F.datediff("end_day", "date") + 1 >= 28),
+        ("12", "a year of prior data", F.datediff("date", "first_fact_date") >= 365),
     ]
     return steps
 
 
+def cascade_after_sites() -> list[tuple[str, str, Column]]:
+    c = F.col
+    return [
+        ("14", "no contraindicated drug", c("contraindicated_drug") == 0),
+        ("15", "no contraindicated condition", (c("contraindicated_condition") == 0) & (c("egfr_exclusion") == 0)),
+        ("16", "no other treatment", c("other_treatment") == 0),
+        ("17", "aged 65 or with a risk factor", (c("age") >= 65) | (c("risk_factor_any") == 1)),
+        ("18", "deprivation index known", c("sdoh2_by_preferred_county").isNotNull()),
+    ]
+
+
 def first_failed_step(rows: DataFrame, steps) -> DataFrame:
+    """Adds ``first_failed_step``: the position (1-based) of the first step a row fails;
+    a NULL condition fails. NULL when the row passes every step."""
     expr = F.lit(None).cast("int")
-    for step, _, keep in reversed(steps):
-        expr = F.when(~F.coalesce(keep, F.lit(False)), F.lit(step)).otherwise(expr)
+    for pos in reversed(range(len(steps))):
+        keep = steps[pos][2]
+        expr = F.when(~F.coalesce(keep, F.lit(False)), F.lit(pos + 1)).otherwise(expr)
     return rows.withColumn("first_failed_step", expr)
 
 
-def apply_eligibility(ctx: StudyContext, exclude_prevalent: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Eligible person-trials (with bins and outcomes) and the attrition table."""
+def _remaining(marked: DataFrame, steps, offset: int) -> DataFrame:
+    """Rows and persons left after each step of one pass, in one aggregation."""
+    counts = []
+    for pos, (label, desc, _) in enumerate(steps):
+        alive = F.col("first_failed_step").isNull() | (F.col("first_failed_step") > pos + 1)
+        counts.append(F.struct(
+            F.lit(offset + pos + 1).alias("position"), F.lit(label).alias("step"), F.lit(desc).alias("description"),
+            F.count(F.when(alive, 1)).alias("person_trials"),
+            F.countDistinct(F.when(alive, F.col("person_id"))).alias("persons"),
+        ))
+    return marked.agg(F.array(*counts).alias("a")).select(F.inline("a"))
+
+
+def _left(df: DataFrame, position: int, label: str, desc: str) -> DataFrame:
+    return df.agg(
+        F.lit(position).alias("position"), F.lit(label).alias("step"), F.lit(desc).alias("description"),
+        F.count("*").alias("person_trials"), F.countDistinct("person_id").alias("persons"),
+    )
+
+
+BIN_VARIABLES = ("visits_before", "sdoh2_by_preferred_county", "age")
+
+
+def apply_eligibility(ctx: StudyContext, long_horizon: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Eligible person-trials (with quantile bins and outcomes) and the attrition table.
+
+    ``long_horizon`` adds the exclusion of persons whose post-acute condition (or its
+    window) began before the index date, after step 10.
+    """
     rows = panel(ctx)
-    if exclude_prevalent:
-        keep = trials.exclude_prevalent(ctx.cohort, ctx.t.long_covid_dates)
-        rows = rows.join(keep, "person_id", "left_semi")
-    # the panel plan is large and read by several actions below: cut its lineage once
+    if long_horizon:
+        keep = trials.exclude_prevalent(ctx.cohort, ctx.t.long_covid_dates).withColumn("prevalent", F.lit(0))
+        rows = rows.join(keep, "person_id", "left").fillna(1, subset=["prevalent"])
     work_root(ctx.spark)
-    marked = first_failed_step(rows, cascade()).checkpoint()
-    passed = marked.filter(F.col("first_failed_step").isNull())
-    # step 13: sites with a treated person among the rows still eligible
-    treated_sites = passed.filter(F.col("treatment") == 1).select("data_partner_id").dropDuplicates()
-    passed = passed.join(treated_sites, "data_partner_id", "left_semi").checkpoint()
-    binned = passed
-    for col in ("visits_before", "sdoh2_by_preferred_county", "age"):
-        bins = ranking.quantile_bins(
-            passed.select(F.concat_ws("-", "person_id", "trial").alias("_k"), col), col, "_k", 7
-        ).select("_k", F.col("bin").alias(f"{col}_bin"))
-        binned = binned.withColumn("_k", F.concat_ws("-", "person_id", "trial")).join(bins, "_k", "left").drop("_k")
-    # step 19: top sites by treated persons
+    first, second = cascade_before_sites(long_horizon), cascade_after_sites()
+    # the panel plan is large and several actions read it: cut its lineage once
+    marked_a = cut_lineage(first_failed_step(rows, first))
+    passed_a = marked_a.filter(F.col("first_failed_step").isNull()).drop("first_failed_step")
+    treated_sites = passed_a.filter(F.col("treatment") == 1).select("data_partner_id").dropDuplicates()
+    after_sites = passed_a.join(treated_sites, "data_partner_id", "left_semi")
+    marked_b = cut_lineage(first_failed_step(after_sites, second))
+    passed = marked_b.filter(F.col("first_failed_step").isNull()).drop("first_failed_step")
+    keyed = passed.withColumn("_k", F.concat_ws("-", "person_id", "trial"))
+    binned = keyed
+    for col in BIN_VARIABLES:
+        bins = ranking.quantile_bins(keyed.select("_k", col), col, "_k", 7).select("_k", F.col("bin").alias(f"{col}_bin"))
+        binned = binned.join(bins, "_k", "left")
+    binned = binned.drop("_k")
+    # step 19: sites that together hold 80% of treated persons
     uptake = binned.filter(F.col("treatment") == 1).groupBy("data_partner_id").agg(
         F.countDistinct("person_id").alias("treated")
-    ).withColumn("persons", F.lit(1)).withColumn("share_of_site", F.lit(None)).withColumn("share_of_all", F.lit(None))
+    )
     top = reports.top_sites(uptake, 0.8).select("data_partner_id")
-    eligible = binned.join(top, "data_partner_id", "left_semi").checkpoint()
-    attrition = _attrition(marked, passed, eligible)
+    eligible = cut_lineage(binned.join(top, "data_partner_id", "left_semi"))
+    n_first = len(first)
+    attrition = (
+        _remaining(marked_a, first, 0)
+        .unionByName(_left(marked_b, n_first + 1, "13", "site has a treated person"))
+        .unionByName(_remaining(marked_b, second, n_first + 1))
+        .unionByName(_left(eligible, n_first + len(second) + 2, "19", "top sites by treated persons"))
+    )
     return eligible, attrition
 
 
-def _attrition(marked: DataFrame, passed13: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Person-trials and persons remaining after each step (one pass over the marked rows)."""
-    steps = [s for s, _, _ in cascade()]
-    remaining = []
-    for s in steps:
-        alive = F.col("first_failed_step").isNull() | (F.col("first_failed_step") > s)
-        remaining.append(
-            F.struct(F.lit(s).alias("step"), F.count(F.when(alive, 1)).alias("person_trials"),
-                     F.countDistinct(F.when(alive, F.col("person_id"))).alias("persons"))
-        )
-    first = marked.agg(F.array(*remaining).alias("a")).select(F.inline("a"))
-    later = [
-        passed13.agg(F.lit(13).alias("step"), F.count("*").alias("person_trials"), F.countDistinct("person_id").alias("persons")),
-        eligible.agg(F.lit(19).alias("step"), F.count("*").alias("person_trials"), F.countDistinct("person_id").alias("persons")),
-    ]
-    out = first
-    for df in later:
-        out = out.unionByName(df)
-    return out
-
-
 def eligible_person_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person-trials passing the eligibility cascade, with quantile bins and outcomes; the
     attrition after each step is written next to it."""
@@ -294,7 +328,7 @@ def eligible_person_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def long_covid_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The long-horizon sample: eligibility with prevalent post-acute cases excluded."""
-    eligible, _ = apply_eligibility(StudyContext(spark, tables_dir), exclude_prevalent=True)
+    eligible, _ = apply_eligibility(StudyContext(spark, tables_dir), long_horizon=True)
     return eligible
 
 
@@ -424,8 +458,7 @@ def _study_frames(spark: SparkSession, tables_dir: str, store: StageStore | None
     def stage(name, build):
         if store:
             return store.stage(name, build)
-        work_root(spark)
-        return build().checkpoint()
+        return cut_lineage(build())
 
     eligible = stage("eligible", lambda: apply_eligibility(ctx)[0])
     scored = stage("scored", lambda: scores(ctx, eligible))
@@ -468,6 +501,7 @@ def censoring_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = [(a, t, survival._g_before_full(curves[a], t)) for a in (0, 1) for t in range(1, spec.HORIZON_DAYS + 1)]
         return pd.DataFrame(rows, columns=["arm", "t", "g"])
 
+    ship_package(spark)
     return counts.groupBy("analysis").applyInPandas(curve, schema)
 
 
