@@ -33,6 +33,12 @@ def fit_logistic(
     """
     features = list(features)
     complete = df.dropna(subset=features + [label])
+    classes = complete.agg(F.countDistinct(label)).first()[0]
+    if classes < 2:
+        # no rows, or only one arm: there is no model to fit and nothing is scored
+        return complete.withColumns(
+            {"propensity": F.lit(None).cast("double"), "logit": F.lit(None).cast("double")}
+        ).limit(0)
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(complete)
     assembled = assembled.withColumn("_label", F.col(label).cast("double"))
     model = LogisticRegression(
