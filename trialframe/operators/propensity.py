@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -40,7 +41,8 @@ def fit_logistic(
             {"propensity": F.lit(None).cast("double"), "logit": F.lit(None).cast("double")}
         ).limit(0)
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(complete)
-    assembled = assembled.withColumn("_label", F.col(label).cast("double"))
+    # every optimiser iteration scans the training rows: keep them materialised
+    assembled = assembled.withColumn("_label", F.col(label).cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
     model = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trialframe import spec
 from trialframe.operators import cohort as cohort_ops
 from trialframe.operators import concepts, deaths, labs, trials, visits
+from trialframe.plans.persist import cut_lineage
 from trialframe.sources.tables import StudyTables
 
 
@@ -43,12 +44,14 @@ class StudyContext:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        """The cohort, kept in memory (spilling to disk) because most jobs read it several
-        times; one row per person, so it is small next to the event tables."""
-        return cohort_ops.covid_cohort(
+        """The cohort, checkpointed: most jobs read it several times and every later plan
+        starts from it, so later plans start from the written rows instead of re-analysing
+        the index-date plan. One row per person, small next to the event tables."""
+        cohort = cohort_ops.covid_cohort(
             self.t.person, self.t.measurement, self.t.condition_occurrence, self.members,
             self.t.manifest_safe_harbor, self.as_of,
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        return cut_lineage(cohort)
 
     # events
     @cached_property
