@@ -138,7 +138,22 @@ def baselines(ctx: StudyContext) -> DataFrame:
         .join(dose_count, ["person_id", "trial"], "left")
     )
     flag_cols = [p.lower() for p in prefixes] + list(FLAG_GROUPS) + ["risk_factor_any"]
-    return out.fillna(0, subset=flag_cols + ["vaccination_count"])
+    out = out.fillna(0, subset=flag_cols + ["vaccination_count"])
+    return out.withColumn("cci_score", charlson_score({p.lower() for p in prefixes}))
+
+
+def charlson_score(present: set[str]) -> Column:
+    """Charlson index from 0/1 part columns (lower-case prefixes); absent parts count 0."""
+
+    def part(p: str) -> Column:
+        return F.col(p.lower()) if p.lower() in present else F.lit(0)
+
+    score = F.lit(0)
+    for p, w in spec.CHARLSON_SINGLE.items():
+        score = score + part(p) * w
+    for severe, ws, mild, wm in spec.CHARLSON_PAIRS:
+        score = score + F.when(part(severe) == 1, ws).when(part(mild) == 1, wm).otherwise(0)
+    return score.cast("int")
 
 
 def trial_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -685,3 +700,44 @@ def study_end_to_end(spark: SparkSession, tables_dir: str, run_name: str | None
     curves = store.stage("curves", lambda: bootstrap_curves(records))
     hazards = store.stage("hazards", lambda: hazard_table(records))
     return store.stage("results", lambda: results_from(hazards, contrasts_from_curves(curves)))
+
+
+def attrition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person-trials and persons left after each step of the eligibility cascade."""
+    _, attrition = apply_eligibility(StudyContext(spark, tables_dir))
+    return attrition
+
+
+def pairs_per_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct matched pairs per arm and trial day of the study's matched person-trials."""
+    _, _, _, matched, _ = _study_frames(spark, tables_dir)
+    return matched.groupBy("trial", "treatment").agg(F.countDistinct("subclass").alias("pairs"))
+
+
+def index_relative_flags(spark: SparkSession, tables_dir: str, window: int = 60) -> DataFrame:
+    """Per cohort person-day with a visit or concept flag: on or before the index (pre),
+    after it (post), death within 1..window-1 days after the index, inside the stay tied
+    to the first positive test, and on the ED visit tied to it."""
+    ctx = StudyContext(spark, tables_dir)
+    days = (
+        visits.visit_units(ctx.t.microvisits_to_macrovisits).select("person_id", "date")
+        .unionByName(ctx.flags.select("person_id", "date"))
+        .dropDuplicates()
+    )
+    tied = visits.index_associated_visits(
+        ctx.t.microvisits_to_macrovisits, ctx.cohort, ctx.t.condition_occurrence, ctx.members
+    )
+    rows = (
+        days.join(ctx.cohort.select("person_id", "index_date"), "person_id")
+        .join(ctx.deaths.select("person_id", "death_date"), "person_id", "left")
+        .join(tied, "person_id", "left")
+    )
+    after = F.datediff("death_date", "index_date")
+    return rows.select(
+        "person_id", "date",
+        (F.col("date") <= F.col("index_date")).cast("int").alias("pre"),
+        (F.col("date") > F.col("index_date")).cast("int").alias("post"),
+        F.coalesce((after >= 1) & (after < window), F.lit(False)).cast("int").alias("death_within_window"),
+        F.coalesce(F.col("date").between(F.col("stay_start"), F.col("stay_end")), F.lit(False)).cast("int").alias("in_index_stay"),
+        F.coalesce(F.col("date") == F.col("ed_date"), F.lit(False)).cast("int").alias("on_index_ed_visit"),
+    )
