@@ -69,12 +69,13 @@ def daily_lab_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labs.daily_lab_value(StudyContext(spark, tables_dir).lab_stats)
 
 
-def lab_daily_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw measurements to one cleaned value per person, day and lab: extract, rescale,
-    summarise the day and pick the abnormal reading; values above the cap are blanked."""
+def lab_daily_values(spark: SparkSession, tables_dir: str, cap: bool = False) -> DataFrame:
+    """Raw measurements to one cleaned value per person, day and lab: extract and rescale,
+    summarise the day, and pick the abnormal reading. Values above the reportable maximum
+    are blanked first only when ``cap`` is set; the study leaves them as delivered."""
     ctx = StudyContext(spark, tables_dir)
-    capped = labs.cap_labs(ctx.labs).withColumn("sex", F.col("sex"))
-    return labs.daily_lab_value(labs.daily_lab_stats(capped))
+    rows = labs.cap_labs(ctx.labs) if cap else ctx.labs
+    return labs.daily_lab_value(labs.daily_lab_stats(rows))
 
 
 def daily_test_results(spark: SparkSession, tables_dir: str) -> DataFrame:
