@@ -7,12 +7,11 @@ run has used; nothing is overwritten or deleted.
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.session import new_run_folder, work_root
+from trialframe.sources.filesystem import child_names, exists
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -46,13 +45,11 @@ class StageStore:
 
     def _attempts(self, stage: str) -> list[str]:
         folder = f"{self.base}/{stage}"
-        if not os.path.isdir(folder):
-            return []
-        return sorted(os.path.join(folder, d) for d in os.listdir(folder) if d.startswith("attempt-"))
+        return [f"{folder}/{d}" for d in child_names(self.spark, folder) if d.startswith("attempt-")]
 
     def done(self, stage: str) -> str | None:
         for path in self._attempts(stage):
-            if os.path.exists(os.path.join(path, "_SUCCESS")):
+            if exists(self.spark, f"{path}/_SUCCESS"):
                 return path
         return None
 

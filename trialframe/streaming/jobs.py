@@ -62,7 +62,7 @@ def index_date_stream(spark: SparkSession, tables_dir: str, files_per_trigger: i
 
 def run_to_current(spark: SparkSession, stream: DataFrame, folder: str, keys: list[str], schema: StructType) -> DataFrame:
     """Process everything available (restartable from ``folder``) and return the current table."""
-    log = UpsertLog(f"{folder}/table")
+    log = UpsertLog(spark, f"{folder}/table")
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: log.write_batch(df, batch_id))
@@ -71,7 +71,7 @@ def run_to_current(spark: SparkSession, stream: DataFrame, folder: str, keys: li
         .start()
     )
     query.awaitTermination()
-    return log.current(spark, keys, schema)
+    return log.current(keys, schema)
 
 
 def streaming_index_dates(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

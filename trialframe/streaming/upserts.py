@@ -9,12 +9,11 @@ per key over all complete batch folders.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from trialframe.sources.filesystem import child_names, exists
 from trialframe.sources.tables import SCHEMAS
 
 
@@ -28,31 +27,29 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigg
 
 
 class UpsertLog:
-    def __init__(self, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder.rstrip("/")
 
     def _complete(self) -> list[str]:
-        if not os.path.isdir(self.folder):
-            return []
-        paths = [os.path.join(self.folder, d) for d in sorted(os.listdir(self.folder))]
-        return [p for p in paths if os.path.exists(os.path.join(p, "_SUCCESS"))]
+        paths = [f"{self.folder}/{d}" for d in child_names(self.spark, self.folder)]
+        return [p for p in paths if exists(self.spark, f"{p}/_SUCCESS")]
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         prefix = f"batch-{batch_id:012d}"
-        done = [p for p in self._complete() if os.path.basename(p).startswith(prefix)]
-        if done:
+        names = child_names(self.spark, self.folder)
+        if any(f"{self.folder}/{n}" in self._complete() for n in names if n.startswith(prefix)):
             return
-        os.makedirs(self.folder, exist_ok=True)
-        attempts = [d for d in os.listdir(self.folder) if d.startswith(prefix)]
+        attempts = [n for n in names if n.startswith(prefix)]
         path = f"{self.folder}/{prefix}-attempt-{len(attempts):03d}"
         df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
 
-    def current(self, spark: SparkSession, keys: list[str], schema: StructType) -> DataFrame:
+    def current(self, keys: list[str], schema: StructType) -> DataFrame:
         """Latest row per key across complete batches."""
         paths = self._complete()
         if not paths:
-            return spark.createDataFrame([], schema)
-        rows = spark.read.parquet(*paths)
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.parquet(*paths)
         values = [f.name for f in schema.fields if f.name not in keys]
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
         return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
