@@ -70,7 +70,9 @@ def exact_positions(
     )
     within = Window.partitionBy(*groups, "_bucket").orderBy(*order)
     numbered = tagged.withColumn("_rn", F.row_number().over(within))
-    joined = numbered.join(F.broadcast(offsets), [*groups, "_bucket"])
+    # one row per (group, bucket): Spark broadcasts it when its size allows, and shuffles
+    # it otherwise, since with many groups it grows with the data
+    joined = numbered.join(offsets, [*groups, "_bucket"])
     return joined.withColumn("_pos", F.col("_offset") + F.col("_rn") - 1).drop("_bucket", "_rn", "_offset")
 
 
