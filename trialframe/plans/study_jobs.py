@@ -379,9 +379,10 @@ def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return designed.select("person_id", "trial", "treatment", *names)
 
 
-def scores(ctx: StudyContext, eligible: DataFrame) -> DataFrame:
+def scores(ctx: StudyContext, eligible: DataFrame, tol: float = 1e-6) -> DataFrame:
+    """Pooled model without intercept, at most 1,000 iterations, Spark's default tolerance."""
     designed, names = design_columns(eligible)
-    scored = propensity.fit_logistic(designed, names, "treatment", intercept=False)
+    scored = propensity.fit_logistic(designed, names, "treatment", intercept=False, max_iter=1000, tol=tol)
     keep = [c for c in eligible.columns] + ["propensity", "logit"]
     return scored.select(*keep).filter(F.col("logit").isNotNull())
 
@@ -533,25 +534,50 @@ def long_horizon_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _long_horizon(ctx, matched, eligible)
 
 
-def bootstrap_curves(records: DataFrame, n_boot: int = 99, seed: int = 2024, days: int = spec.HORIZON_DAYS) -> DataFrame:
-    """Predicted survival per (outcome, replicate, day) for both arms. Replicate i draws K
-    pairs with replacement (draw j picks hash(seed, i, j) mod K); replicate 999 is the full
-    sample. Drawn pairs are turned into per-replicate count tables before any fit."""
+def bootstrap_records(records: DataFrame, n_boot: int = 99, seed: int = 2024) -> DataFrame:
+    """Weighted records per replicate: (analysis * 1000 + replicate, treatment, time,
+    status, times). Replicate i draws K pairs with replacement (draw j picks
+    hash(seed, i, j) mod K); replicate 999 is the full sample with weight 1."""
     recs = records.filter(F.col("analysis") <= 4)
     pairs = recs.select("subclass").dropDuplicates()
     ranked = ranking.exact_positions(pairs, ["subclass"]).select("subclass", F.col("_pos").alias("pair"), "_n")
     k = ranked.select(F.max("_n")).scalar()
     # draw j of replicate i, for j < K and i < n_boot: K * n_boot rows, generated per pair
-    draws = ranked.select(F.col("pair").alias("j"), F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("replicate"))
+    draws = ranked.select(
+        F.col("pair").cast("long").alias("j"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_boot - 1).cast("long"))).alias("replicate"),
+    )
     picks = draws.select(
         "replicate", F.pmod(F.xxhash64(F.lit(seed), "replicate", "j"), k).alias("pair")
     ).groupBy("replicate", "pair").agg(F.count("*").alias("times"))
-    with_pair = recs.join(ranked.select("subclass", "pair"), "subclass")
-    boot = with_pair.join(picks, "pair").select(
-        (F.col("analysis") * 1000 + F.col("replicate")).alias("analysis"), "treatment", "time", "status", "times"
+    # A pair enters the fits only through its records' (analysis, arm, time, status), so
+    # draws are counted per pair signature; the signature table is bounded by the number
+    # of distinct combinations, not by the number of pairs.
+    entry = F.struct("analysis", "treatment", "time", "status")
+    pair_sig = (
+        recs.join(ranked.select("subclass", "pair"), "subclass")
+        .groupBy("pair")
+        .agg(F.sort_array(F.collect_list(entry)).alias("sig"))
+        .withColumn("sig_key", F.to_json("sig"))
+    )
+    signatures = pair_sig.select("sig_key", "sig").dropDuplicates(["sig_key"])
+    per_sig = (
+        picks.join(pair_sig.select("pair", "sig_key"), "pair")
+        .groupBy("replicate", "sig_key")
+        .agg(F.sum("times").alias("times"))
+    )
+    boot = per_sig.join(signatures, "sig_key").select("replicate", "times", F.explode("sig").alias("r")).select(
+        (F.col("r.analysis") * 1000 + F.col("replicate")).alias("analysis"),
+        F.col("r.treatment").alias("treatment"), F.col("r.time").alias("time"), F.col("r.status").alias("status"), "times",
     )
     full = recs.select((F.col("analysis") * 1000 + 999).alias("analysis"), "treatment", "time", "status", F.lit(1).alias("times"))
-    allrec = boot.unionByName(full)
+    return boot.unionByName(full)
+
+
+def bootstrap_curves(records: DataFrame, n_boot: int = 99, seed: int = 2024, days: int = spec.HORIZON_DAYS) -> DataFrame:
+    """Predicted survival per (outcome, replicate, day) for both arms, fitted on the
+    per-replicate count tables of ``bootstrap_records``; replicate 999 is the full sample."""
+    allrec = bootstrap_records(records, n_boot, seed)
     curves = []
     for model, ids in (("cox", [1, 2, 4]), ("fine_gray", [3])):
         part = allrec.filter(F.floor(F.col("analysis") / 1000).isin(ids))
