@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference query over the same tables."""
+"""Helpers that compare a Spark result with a DuckDB query over the same tables."""
 
 from __future__ import annotations
 
@@ -56,5 +56,5 @@ def assert_same(df, con, sql: str, places: int = 6):
         only_spark = [r for r in a if r not in b][:5]
         only_sql = [r for r in b if r not in a][:5]
         raise AssertionError(
-            f"{len(a)} spark rows vs {len(b)} reference rows; spark only: {only_spark}; reference only: {only_sql}"
+            f"{len(a)} spark rows vs {len(b)} SQL rows; spark only: {only_spark}; SQL only: {only_sql}"
         )

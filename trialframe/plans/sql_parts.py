@@ -1,8 +1,8 @@
-"""Reference SQL fragments (DuckDB dialect) that state what the cohort-level jobs compute.
+"""SQL fragments (DuckDB dialect) that state what the cohort-level jobs compute.
 
 The jobs' tests run these over the same Parquet tables, registered as views under their
 table names, and compare results with the Spark jobs. Fragments are WITH-clause members
-and expressions shared by several reference queries.
+and expressions shared by several of those statements.
 """
 
 from __future__ import annotations
