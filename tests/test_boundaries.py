@@ -80,3 +80,32 @@ def test_bmi_examples(spark):
     assert out[1].bmi == pytest.approx(20.0) and out[1].obese == 0
     assert 2 not in out
     assert out[3].bmi_rounded == 30 and out[3].obese == 1
+
+
+def _eligibility_rows(spark, rows):
+    return spark.createDataFrame(rows, "date date, hosp_pre date, hosp_post date")
+
+
+def test_event_free_windows(spark):
+    from trialframe.plans.study_jobs import _event_free_before, _event_free_until
+
+    t = D(2022, 6, 10)
+    rows = [
+        (t, t - dt.timedelta(10), None),  # pre-index stay 10 days before: fails
+        (t, t - dt.timedelta(11), None),  # 11 days before: passes
+        (t, None, t + dt.timedelta(1)),   # stay the day after: fails
+        (t, None, t + dt.timedelta(2)),   # two days after: passes
+        (t, None, None),                  # never: passes
+    ]
+    df = _eligibility_rows(spark, rows)
+    keep = (_event_free_before("hosp_pre") & _event_free_until("hosp_post")).alias("keep")
+    assert [r.keep for r in df.select(keep).collect()] == [False, True, False, True, True]
+
+
+def test_subgroups(spark):
+    from trialframe.plans.study_jobs import subgroup
+
+    df = spark.createDataFrame([(1, 0), (2, 1), (3, 2), (4, 0)], "trial int, vaccination_count long")
+    assert subgroup(df, "all").count() == 4
+    assert [r.trial for r in subgroup(df, "early").collect()] == [1, 2]
+    assert [r.trial for r in subgroup(df, "vax").collect()] == [2, 3]

@@ -161,7 +161,7 @@ def covariate_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balance_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Covariate balance as a long table ranked by pre-matching imbalance."""
-    return reports.balance_long(covariate_balance(spark, tables_dir))
+    return reports.balance_long(covariate_balance(spark, tables_dir)).orderBy("rank", F.col("sample").desc())
 
 
 def matched_pairs_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe import spec
+from trialframe import __version__, spec
 from trialframe.functions.recode import bmi_category, race_group
 from trialframe.operators import labs, matching, propensity, ranking, reports, survival, trials, visits
 from trialframe.operators.concepts import pivot_flags
+from trialframe.operators.projection import role_columns
 from trialframe.operators.deaths import vaccine_doses
 from trialframe.plans.context import StudyContext
 from trialframe.plans.persist import StageStore, cut_lineage
@@ -352,7 +353,7 @@ PREDICTORS_BINARY = ("female",)
 
 def design_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
     """Day indicators d1..d5 and day-by-predictor interactions over the study predictors."""
-    risk = [c for c in df.columns if c.startswith("risk_factor_") and c != "risk_factor_any"]
+    risk = role_columns(df, prefixes=["risk_factor_"], exclude=["risk_factor_any"])
     bmi_levels = ["UNDER_25", "25_TO_30", "30_TO_40", "40_AND_OVER", "MISSING"]
     base = {f"bmi_{b.lower()}": (F.col("bmi_class") == b).cast("int") for b in bmi_levels}
     for col in ("visits_before_bin", "sdoh2_by_preferred_county_bin", "age_bin"):
@@ -468,7 +469,22 @@ def _long_horizon(ctx: StudyContext, matched: DataFrame, eligible: DataFrame) ->
     )
 
 
-def _study_frames(spark: SparkSession, tables_dir: str, store: StageStore | None = None):
+SUBGROUPS = {
+    "all": F.lit(True),
+    "vax": F.col("vaccination_count") > 0,
+    "unvax": F.col("vaccination_count") == 0,
+    "early": F.col("trial") <= 2,
+    "late": F.col("trial") > 2,
+}
+
+
+def subgroup(trials_df: DataFrame, name: str = "all") -> DataFrame:
+    """Person-trials of one analysis subgroup: all, vaccinated (a dose by the trial date),
+    unvaccinated, early (trial days 1-2) or late (days 3-5)."""
+    return trials_df.filter(SUBGROUPS[name])
+
+
+def _study_frames(spark: SparkSession, tables_dir: str, store: StageStore | None = None, group: str = "all"):
     ctx = StudyContext(spark, tables_dir)
 
     def stage(name, build):
@@ -476,7 +492,7 @@ def _study_frames(spark: SparkSession, tables_dir: str, store: StageStore | None
             return store.stage(name, build)
         return cut_lineage(build())
 
-    eligible = stage("eligible", lambda: apply_eligibility(ctx)[0])
+    eligible = stage("eligible", lambda: subgroup(apply_eligibility(ctx)[0], group))
     scored = stage("scored", lambda: scores(ctx, eligible))
     matched = stage("matched", lambda: matched_trials(scored))
     records = stage(
@@ -485,10 +501,10 @@ def _study_frames(spark: SparkSession, tables_dir: str, store: StageStore | None
     return ctx, eligible, scored, matched, records
 
 
-def hazard_ratio_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hazard_ratio_table(spark: SparkSession, tables_dir: str, group: str = "all") -> DataFrame:
     """Hazard ratios of treated versus untreated for five outcomes on matched pairs."""
-    _, _, _, _, records = _study_frames(spark, tables_dir)
-    return hazard_table(records)
+    _, _, _, _, records = _study_frames(spark, tables_dir, group=group)
+    return hazard_table(records).orderBy("analysis")
 
 
 def competing_risk_hazard_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -680,11 +696,12 @@ def results_from(hazards: DataFrame, risks: DataFrame) -> DataFrame:
     return r.unionByName(h)
 
 
-def results_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ranked results table: relative risks, risk reductions and hazard ratios."""
-    _, _, _, _, records = _study_frames(spark, tables_dir)
+def results_table(spark: SparkSession, tables_dir: str, group: str = "all") -> DataFrame:
+    """The ranked results table: relative risks, risk reductions and hazard ratios, in
+    report order (risks first, then hazards; by rank within each)."""
+    _, _, _, _, records = _study_frames(spark, tables_dir, group=group)
     curves = bootstrap_curves(records)
-    return results_from(hazard_table(records), contrasts_from_curves(curves))
+    return results_from(hazard_table(records), contrasts_from_curves(curves)).orderBy("Rank_overall", "rank")
 
 
 TABLE_ONE_VARIABLES = ("age", "female", "risk_factor_any", "last_bmi", "vaccination_count", "visits_before")
@@ -711,7 +728,7 @@ def baseline_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     out = joined.join(smd_pre, "variable", "left").join(smd_post, "variable", "left")
     order = F.create_map(*[x for i, v in enumerate(TABLE_ONE_VARIABLES) for x in (F.lit(v), F.lit(i + 1))])
-    return out.withColumn("rank", order[F.col("variable")])
+    return out.withColumn("rank", order[F.col("variable")]).orderBy("rank", "arm")
 
 
 def study_end_to_end(spark: SparkSession, tables_dir: str, run_name: str | None = None) -> DataFrame:
@@ -720,18 +737,19 @@ def study_end_to_end(spark: SparkSession, tables_dir: str, run_name: str | None
     same name reads finished stages and computes only what is missing."""
     import hashlib
 
-    run_name = run_name or "study-" + hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+    run_name = run_name or f"study-{hashlib.sha1(tables_dir.encode()).hexdigest()[:12]}-v{__version__}"
     store = StageStore(spark, run_name)
     _, _, _, _, records = _study_frames(spark, tables_dir, store)
     curves = store.stage("curves", lambda: bootstrap_curves(records))
     hazards = store.stage("hazards", lambda: hazard_table(records))
-    return store.stage("results", lambda: results_from(hazards, contrasts_from_curves(curves)))
+    results = store.stage("results", lambda: results_from(hazards, contrasts_from_curves(curves)))
+    return results.orderBy("Rank_overall", "rank")
 
 
 def attrition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person-trials and persons left after each step of the eligibility cascade."""
     _, attrition = apply_eligibility(StudyContext(spark, tables_dir))
-    return attrition
+    return attrition.orderBy("position")
 
 
 def pairs_per_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
