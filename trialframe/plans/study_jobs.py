@@ -8,6 +8,8 @@ each stage under a run name so that a stopped run resumes at the first unfinishe
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -469,12 +471,13 @@ def _long_horizon(ctx: StudyContext, matched: DataFrame, eligible: DataFrame) ->
     )
 
 
+# Analysis subgroups as SQL predicates over person-trials.
 SUBGROUPS = {
-    "all": F.lit(True),
-    "vax": F.col("vaccination_count") > 0,
-    "unvax": F.col("vaccination_count") == 0,
-    "early": F.col("trial") <= 2,
-    "late": F.col("trial") > 2,
+    "all": "true",
+    "vax": "vaccination_count > 0",
+    "unvax": "vaccination_count = 0",
+    "early": "trial <= 2",
+    "late": "trial > 2",
 }
 
 
@@ -735,8 +738,6 @@ def study_end_to_end(spark: SparkSession, tables_dir: str, run_name: str | None
     """The whole study from raw tables to the results table. Stages (eligible person-trials,
     scores, matched pairs, analysis records) are written under ``run_name``; a rerun with the
     same name reads finished stages and computes only what is missing."""
-    import hashlib
-
     run_name = run_name or f"study-{hashlib.sha1(tables_dir.encode()).hexdigest()[:12]}-v{__version__}"
     store = StageStore(spark, run_name)
     _, _, _, _, records = _study_frames(spark, tables_dir, store)
