@@ -334,19 +334,40 @@ def apply_eligibility(ctx: StudyContext, long_horizon: bool = False) -> tuple[Da
     return eligible, attrition
 
 
+def session_store(spark: SparkSession, tables_dir: str) -> StageStore:
+    """Stages shared by the study jobs of one Spark application over one input folder, so
+    a second job of the same session reads the first one's eligible person-trials, scores
+    and pairs instead of recomputing them."""
+    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+    return StageStore(spark, f"session-{spark.sparkContext.applicationId}-{key}-v{__version__}")
+
+
+def eligibility(ctx: StudyContext, long_horizon: bool = False, store: StageStore | None = None):
+    """Eligible person-trials and attrition, staged in ``store`` (the session's by default)."""
+    store = store or session_store(ctx.spark, ctx.tables_dir)
+    tag = "long" if long_horizon else "main"
+    built: dict[str, DataFrame] = {}
+
+    def part(which: str) -> DataFrame:
+        if not built:
+            built["eligible"], built["attrition"] = apply_eligibility(ctx, long_horizon)
+        return built[which]
+
+    eligible = store.stage(f"eligible-{tag}", lambda: part("eligible"))
+    attrition = store.stage(f"attrition-{tag}", lambda: part("attrition"))
+    return eligible, attrition
+
+
 def eligible_person_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person-trials passing the eligibility cascade, with quantile bins and outcomes; the
-    attrition after each step is written next to it."""
-    from trialframe.plans.persist import persist_result
-
-    eligible, attrition = apply_eligibility(StudyContext(spark, tables_dir))
-    persist_result(spark, attrition, "attrition")
+    attrition after each step is written next to it in the session's stages."""
+    eligible, _ = eligibility(StudyContext(spark, tables_dir))
     return eligible
 
 
 def long_covid_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The long-horizon sample: eligibility with prevalent post-acute cases excluded."""
-    eligible, _ = apply_eligibility(StudyContext(spark, tables_dir), long_horizon=True)
+    eligible, _ = eligibility(StudyContext(spark, tables_dir), long_horizon=True)
     return eligible
 
 
@@ -377,7 +398,7 @@ def design_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The propensity design over eligible person-trials."""
-    eligible, _ = apply_eligibility(StudyContext(spark, tables_dir))
+    eligible, _ = eligibility(StudyContext(spark, tables_dir))
     designed, names = design_columns(eligible)
     return designed.select("person_id", "trial", "treatment", *names)
 
@@ -393,7 +414,7 @@ def scores(ctx: StudyContext, eligible: DataFrame, tol: float = 1e-6) -> DataFra
 def propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled logistic model of initiation on day indicators and day-by-predictor terms."""
     ctx = StudyContext(spark, tables_dir)
-    eligible, _ = apply_eligibility(ctx)
+    eligible, _ = eligibility(ctx)
     return scores(ctx, eligible).select("person_id", "trial", "data_partner_id", "treatment", "propensity", "logit")
 
 
@@ -488,18 +509,17 @@ def subgroup(trials_df: DataFrame, name: str = "all") -> DataFrame:
 
 
 def _study_frames(spark: SparkSession, tables_dir: str, store: StageStore | None = None, group: str = "all"):
+    """Eligible person-trials of ``group``, scores, matched pairs and analysis records, each
+    a stage of ``store`` (the session's stages by default)."""
     ctx = StudyContext(spark, tables_dir)
-
-    def stage(name, build):
-        if store:
-            return store.stage(name, build)
-        return cut_lineage(build())
-
-    eligible = stage("eligible", lambda: subgroup(apply_eligibility(ctx)[0], group))
-    scored = stage("scored", lambda: scores(ctx, eligible))
-    matched = stage("matched", lambda: matched_trials(scored))
-    records = stage(
-        "records", lambda: _analysis_records(matched, eligible).unionByName(_long_horizon(ctx, matched, eligible))
+    store = store or session_store(spark, tables_dir)
+    eligible_all, _ = eligibility(ctx, store=store)
+    eligible = subgroup(eligible_all, group)
+    scored = store.stage(f"scored-{group}", lambda: scores(ctx, eligible))
+    matched = store.stage(f"matched-{group}", lambda: matched_trials(scored))
+    records = store.stage(
+        f"records-{group}",
+        lambda: _analysis_records(matched, eligible).unionByName(_long_horizon(ctx, matched, eligible)),
     )
     return ctx, eligible, scored, matched, records
 
@@ -713,7 +733,7 @@ TABLE_ONE_VARIABLES = ("age", "female", "risk_factor_any", "last_bmi", "vaccinat
 def table_one(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Covariates per arm over eligible person-trials: counts and proportions for binary
     variables, means and SDs for the others."""
-    eligible, _ = apply_eligibility(StudyContext(spark, tables_dir))
+    eligible, _ = eligibility(StudyContext(spark, tables_dir))
     return reports.table_one(eligible, TABLE_ONE_VARIABLES)
 
 
@@ -749,7 +769,7 @@ def study_end_to_end(spark: SparkSession, tables_dir: str, run_name: str | None
 
 def attrition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person-trials and persons left after each step of the eligibility cascade."""
-    _, attrition = apply_eligibility(StudyContext(spark, tables_dir))
+    _, attrition = eligibility(StudyContext(spark, tables_dir))
     return attrition.orderBy("position")
 
 
