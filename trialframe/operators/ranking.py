@@ -1,9 +1,9 @@
 """Exact positions in a global order without a single-partition window.
 
 A plain ``row_number()`` over an unpartitioned window moves every row to one task. Here
-rows are cut into buckets at split points taken from a bounded sample of the sort keys,
-each bucket is numbered on its own, and bucket sizes (a small table) give the offsets.
-The sort keys must be unique (add the row key as the last key), which keeps buckets
+rows are range-partitioned on the sort keys (Spark samples them for the range bounds),
+each range is numbered on its own, and range sizes (a small table) give the offsets.
+The sort keys must be unique (add the row key as the last key), which keeps ranges
 balanced however skewed the leading keys are.
 """
 
@@ -16,51 +16,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _at_or_after(keys: Sequence[str], split: tuple) -> Column:
-    """Lexicographic ``(keys) >= split``; NULL keys sort first."""
-    cond = None
-    for i in reversed(range(len(keys))):
-        col, val = F.col(keys[i]), split[i]
-        if val is None:
-            ge, gt = F.lit(True), col.isNotNull()
-            eq = col.isNull()
-        else:
-            ge = F.coalesce(col >= F.lit(val), F.lit(False))
-            gt = F.coalesce(col > F.lit(val), F.lit(False))
-            eq = F.coalesce(col == F.lit(val), F.lit(False))
-        cond = ge if cond is None else (gt | (eq & cond))
-    return cond
-
-
-def _sort_key(row: tuple) -> tuple:
-    return tuple((v is not None, v) for v in row)
-
-
 def exact_positions(
     df: DataFrame,
     order: Sequence[str],
     groups: Sequence[str] = (),
-    buckets: int = 64,
-    seed: int = 17,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Adds ``_pos`` (0-based position by ``order`` within ``groups``) and ``_n`` (group size)."""
+    """Adds ``_pos`` (0-based position by ``order`` within ``groups``) and ``_n`` (group size).
+
+    Rows are range-partitioned on (groups, order): Spark samples the keys and cuts them
+    into ``buckets`` contiguous ranges (default: the session's shuffle partitions), so the
+    bucket of a row is its partition index. Rows are numbered within each (group, bucket)
+    and bucket sizes, a table of at most groups x buckets rows, give the offsets. The
+    range bounds are fixed once per shuffle, so a recomputed task gets the same buckets.
+    """
     order, groups = list(order), list(groups)
     keys = groups + order
-    # three passes read the input (count, sample, numbering): keep it after the first
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    total = df.count()
-    fraction = min(1.0, 40.0 * buckets / max(total, 1))
-    sample = sorted((tuple(r) for r in df.select(*keys).sample(False, fraction, seed).collect()), key=_sort_key)
-    splits = []
-    for i in range(1, buckets):
-        if sample:
-            candidate = sample[len(sample) * i // buckets]
-            if not splits or candidate != splits[-1]:
-                splits.append(candidate)
-    bucket = F.lit(0)
-    for s in splits:
-        bucket = bucket + F.when(_at_or_after(keys, s), 1).otherwise(0)
-    tagged = df.withColumn("_bucket", bucket)
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # numbering and bucket sizes both read the bucketed rows: keep them once computed
+    tagged = (
+        df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
+        .withColumn("_bucket", F.spark_partition_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     sizes = tagged.groupBy(*groups, "_bucket").agg(F.count("*").alias("_size"))
     by_group = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
     offsets = sizes.select(
@@ -68,7 +47,7 @@ def exact_positions(
         (F.sum("_size").over(by_group.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
         F.sum("_size").over(by_group).alias("_n"),
     )
-    within = Window.partitionBy(*groups, "_bucket").orderBy(*order)
+    within = Window.partitionBy(*groups, "_bucket").orderBy(*[F.col(k).asc_nulls_first() for k in order])
     numbered = tagged.withColumn("_rn", F.row_number().over(within))
     # one row per (group, bucket): Spark broadcasts it when its size allows, and shuffles
     # it otherwise, since with many groups it grows with the data
