@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,16 +41,20 @@ class StudyContext:
     def index(self) -> DataFrame:
         return cohort_ops.index_dates(self.t.person, self.t.measurement, self.t.condition_occurrence, self.members)
 
+    @cached_property
+    def cohort_plan(self) -> DataFrame:
+        """The cohort as a plan over the raw tables (not yet computed)."""
+        return cohort_ops.covid_cohort(
+            self.t.person, self.t.measurement, self.t.condition_occurrence, self.members,
+            self.t.manifest_safe_harbor, self.as_of,
+        )
+
     @cached_property
     def cohort(self) -> DataFrame:
         """The cohort, checkpointed: most jobs read it several times and every later plan
         starts from it, so later plans start from the written rows instead of re-analysing
         the index-date plan. One row per person, small next to the event tables."""
-        cohort = cohort_ops.covid_cohort(
-            self.t.person, self.t.measurement, self.t.condition_occurrence, self.members,
-            self.t.manifest_safe_harbor, self.as_of,
-        )
-        return cut_lineage(cohort)
+        return cut_lineage(self.cohort_plan)
 
     # events
     @cached_property
