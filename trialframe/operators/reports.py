@@ -120,7 +120,7 @@ def table_one(df: DataFrame, variables: Sequence[str], arm: str = "treatment") -
     )
     joined = stats.join(F.broadcast(kinds), "variable")
     binary = F.col("_levels") <= 2
-    return joined.filter(binary | (F.col("_max") > 0.01)).select(
+    described = joined.filter(binary | (F.col("_max") > 0.01)).select(
         "variable", F.col(arm).alias("arm"),
         F.when(binary, "binary").otherwise("continuous").alias("kind"),
         "n",
@@ -129,6 +129,12 @@ def table_one(df: DataFrame, variables: Sequence[str], arm: str = "treatment") -
         F.when(~binary, F.col("mean")).alias("mean"),
         F.when(~binary, F.col("sd")).alias("sd"),
     )
+    sizes = df.groupBy(F.col(arm).cast("int").alias("arm")).agg(F.count("*").alias("n")).select(
+        F.lit(arm).alias("variable"), "arm", F.lit("group size").alias("kind"), "n",
+        F.lit(None).cast("double").alias("count"), F.lit(None).cast("double").alias("proportion"),
+        F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("sd"),
+    )
+    return sizes.unionByName(described)
 
 
 def balance_long(balance: DataFrame) -> DataFrame:

@@ -374,6 +374,13 @@ def long_covid_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 PREDICTORS_BINARY = ("female",)
 
 
+# Race groups entered as predictors (White and Unknown are the reference).
+RACE_LEVELS = (
+    "Black or African American", "Asian", "Hispanic or Latino", "Native Hawaiian or Other Pacific Islander",
+    "American Indian or Alaska Native", "Other",
+)
+
+
 def design_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
     """Day indicators d1..d5 and day-by-predictor interactions over the study predictors."""
     risk = role_columns(df, prefixes=["risk_factor_"], exclude=["risk_factor_any"])
@@ -385,6 +392,14 @@ def design_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
     for r in risk:
         base[r] = F.col(r)
     base["female"] = F.col("female")
+    for level in RACE_LEVELS:
+        base["race_" + level.lower().replace(" ", "_")] = (F.col("race") == level).cast("int")
+    # lab dummies from the last values as of the trial date; 0 when the lab is missing
+    for lab, column, cats in (("ALT", "last_alt", ("low", "normal", "high")), ("EGFR", "last_egfr", ("normal", "low")),
+                              ("CREATININE", "last_creatinine", ("normal",))):
+        category = labs.lab_category(F.lit(lab), F.col(column), F.col("sex"))
+        for cat in cats:
+            base[f"{lab.lower()}_{cat}"] = (category == cat).cast("int")
     exprs, names = {}, []
     for d in range(1, 6):
         day = (F.col("trial") == d).cast("int")
@@ -577,7 +592,7 @@ def bootstrap_records(records: DataFrame, n_boot: int = 99, seed: int = 2024) ->
     """Weighted records per replicate: (analysis * 1000 + replicate, treatment, time,
     status, times). Replicate i draws K pairs with replacement (draw j picks
     hash(seed, i, j) mod K); replicate 999 is the full sample with weight 1."""
-    recs = records.filter(F.col("analysis") <= 4)
+    recs = records
     pairs = recs.select("subclass").dropDuplicates()
     ranked = ranking.exact_positions(pairs, ["subclass"]).select("subclass", F.col("_pos").alias("pair"), "_n")
     k = ranked.select(F.max("_n")).scalar()
@@ -618,14 +633,15 @@ def bootstrap_curves(records: DataFrame, n_boot: int = 99, seed: int = 2024, day
     per-replicate count tables of ``bootstrap_records``; replicate 999 is the full sample."""
     allrec = bootstrap_records(records, n_boot, seed)
     curves = []
-    for model, ids in (("cox", [1, 2, 4]), ("fine_gray", [3])):
+    for model, ids, horizon in (("cox", [1, 2, 4], days), ("fine_gray", [3], days),
+                                ("fine_gray", [5], spec.LONG_HORIZON_DAYS)):
         part = allrec.filter(F.floor(F.col("analysis") / 1000).isin(ids))
         if model == "cox":
             part = part.withColumn("status", F.when(F.col("status") == 1, 1).otherwise(0))
         counts = survival.event_counts(part, "treatment", "time", "status", "analysis", weight="times")
         fits = survival.fit_counts(counts, model)
-        curves.append(survival.predicted_curves(counts, fits, range(1, days + 1), model))
-    out = curves[0].unionByName(curves[1])
+        curves.append(survival.predicted_curves(counts, fits, range(1, horizon + 1), model))
+    out = curves[0].unionByName(curves[1]).unionByName(curves[2])
     names = F.create_map(*[x for kk, v in OUTCOME_NAMES.items() for x in (F.lit(kk), F.lit(v))])
     return out.select(
         names[F.floor(F.col("analysis") / 1000).cast("int")].alias("outcome"),
@@ -667,11 +683,14 @@ def incidence_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidence_from_curves(bootstrap_risk_curves(spark, tables_dir))
 
 
-def contrasts_from_curves(curves: DataFrame, horizon: int = spec.HORIZON_DAYS, comparisons: int = 1) -> DataFrame:
-    """Risk ratio (treated / control) and risk reduction (control - treated) at the horizon:
-    full-sample estimate with percentile limits at alpha = 0.05 / comparisons."""
+def contrasts_from_curves(curves: DataFrame, horizon: int = spec.HORIZON_DAYS, comparisons: int = 1,
+                          long_horizon: int = spec.LONG_HORIZON_DAYS) -> DataFrame:
+    """Risk ratio (treated / control) and risk reduction (control - treated) at the
+    outcome's horizon (the long horizon for the post-acute outcome): full-sample estimate
+    with percentile limits at alpha = 0.05 / comparisons."""
     alpha = 0.05 / comparisons
-    at = curves.filter(F.col("timeline") == horizon).select(
+    at_day = F.when(F.col("outcome") == "long_covid", F.lit(long_horizon)).otherwise(F.lit(horizon))
+    at = curves.filter(F.col("timeline") == at_day).select(
         "outcome", "bootstrap",
         F.try_divide(1 - F.col("treatment"), 1 - F.col("control")).alias("rr"),
         ((1 - F.col("control")) - (1 - F.col("treatment"))).alias("rd"),
