@@ -78,3 +78,61 @@ def test_iptw_control_example(spark):
     assert out[1].iptw == pytest.approx(1.25)
     assert out[1].iptw_att == pytest.approx(0.25)
     assert out[2].iptw_att == 1.0
+
+
+def quadratic_blocks(blocks, caliper):
+    """Block greedy by a full scan of control blocks for every treated record."""
+    treated = blocks[blocks["arm"] == 1].sort_values("score", ascending=False)
+    controls = blocks[blocks["arm"] == 0].sort_values("score")
+    c_scores = controls["score"].tolist()
+    c_left = controls["count"].tolist()
+    out = []
+    for t_score, t_count in zip(treated["score"].tolist(), treated["count"].tolist()):
+        for _ in range(t_count):
+            best, best_d = -1, None
+            for i, cs in enumerate(c_scores):
+                d = abs(cs - t_score)
+                if c_left[i] and d <= caliper and (best_d is None or d < best_d):
+                    best, best_d = i, d
+            if best < 0:
+                break
+            c_left[best] -= 1
+            out.append((t_score, c_scores[best]))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("seed", [3, 4, 5])
+def test_bisection_blocks_equal_quadratic_scan(seed):
+    import pandas as pd
+
+    rnd = random.Random(seed)
+    rows = {}
+    for _ in range(3000):
+        score = round(rnd.gauss(0.0, 1.0), 2)  # rounding makes repeated scores
+        arm = 1 if rnd.random() < 0.35 else 0
+        rows[(score, arm)] = rows.get((score, arm), 0) + rnd.randint(1, 3)
+    blocks = pd.DataFrame(
+        [{"data_partner_id": 1, "score": s, "arm": a, "count": c} for (s, a), c in rows.items()]
+    )
+    caliper = 0.03
+    seg = matching.greedy_blocks(blocks, ["data_partner_id"], caliper)
+    got = sorted(
+        (t, c) for t, c, n in zip(seg["t_score"], seg["c_score"], seg["n"]) for _ in range(int(n))
+    )
+    assert got == quadratic_blocks(blocks, caliper)
+
+
+def test_continuous_scores_equal_record_greedy(spark):
+    rnd = random.Random(11)
+    rows = []
+    for key in rnd.sample(range(1, 1000000), 1500):
+        site = 7 if rnd.random() < 0.5 else rnd.choice([1, 2, 3])  # one hot site
+        rows.append((key, 1 if rnd.random() < 0.3 else 0, rnd.gauss(0.0, 1.0), site))
+    df = spark.createDataFrame(rows, "person_id long, treatment int, logit double, data_partner_id int")
+    out = matching.match_nearest(df, ["data_partner_id"], "logit").collect()
+    import statistics
+
+    caliper = 0.1 * statistics.stdev([r[2] for r in rows])
+    expected = brute_force(rows, caliper)
+    got = {r.subclass: r.person_id for r in out if r.treatment == 0}
+    assert got == expected

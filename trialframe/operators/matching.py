@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ def _segments_schema(exact: list[str], exact_types) -> StructType:
     return StructType(fields)
 
 
+def _find(parent: list[int], i: int) -> int:
+    """Root of ``i`` in a skip-pointer forest, compressing the path on the way."""
+    root = i
+    while parent[root] != root:
+        root = parent[root]
+    while parent[i] != root:
+        parent[i], i = root, parent[i]
+    return root
+
+
 def greedy_blocks(blocks: pd.DataFrame, exact: list[str], caliper: float) -> pd.DataFrame:
     """Greedy matching on score blocks of one exact stratum.
 
@@ -42,31 +53,47 @@ def greedy_blocks(blocks: pd.DataFrame, exact: list[str], caliper: float) -> pd.
     taken in descending score; each treated record takes the nearest unused control
     within the caliper. Within a block, records are used in ascending key order, which is
     the tie rule. When two control blocks are equally near, the lower score is used first.
+
+    Control blocks are kept sorted by score; the nearest unused one is found by bisection
+    and two skip-pointer forests (next unused block to the left and to the right), so a
+    stratum with B blocks costs O(B log B) rather than O(B^2).
     """
     keys = {c: blocks[c].iloc[0] for c in exact}
-    treated = blocks[blocks["arm"] == 1].sort_values("score", ascending=False)
-    controls = blocks[blocks["arm"] == 0].sort_values("score")
-    c_scores = controls["score"].tolist()
+    scored = blocks[blocks["score"].notna()]
+    treated = scored[scored["arm"] == 1].sort_values("score", ascending=False)
+    controls = scored[scored["arm"] == 0].sort_values("score")
+    c_scores = controls["score"].astype("float64").to_numpy()
     c_left = controls["count"].astype("int64").tolist()
-    c_used = [0] * len(c_scores)
+    c_used = [0] * len(c_left)
+    n = len(c_left)
+    # right[i]: first unused block at or after i (n = none); left[i + 1]: last unused block
+    # at or before i (0 = none), both shifted so the sentinels need no special case.
+    right = list(range(n + 1))
+    left = list(range(n + 1))
     out = []
     for t_score, t_count in zip(treated["score"].tolist(), treated["count"].astype("int64").tolist()):
         taken = 0
+        pos = int(np.searchsorted(c_scores, t_score, side="left"))
         while taken < t_count:
+            r = _find(right, pos)
+            l_shift = _find(left, pos)
             best, best_d = -1, None
-            for i, cs in enumerate(c_scores):
-                if c_left[i] == 0:
-                    continue
-                d = abs(cs - t_score)
-                if d <= caliper and (best_d is None or d < best_d):
-                    best, best_d = i, d
-            if best < 0:
+            if l_shift > 0:
+                best, best_d = l_shift - 1, t_score - c_scores[l_shift - 1]
+            if r < n:
+                d = c_scores[r] - t_score
+                if best_d is None or d < best_d:
+                    best, best_d = r, d
+            if best < 0 or not best_d <= caliper:
                 break
             k = min(t_count - taken, c_left[best])
-            out.append({**keys, "t_score": t_score, "c_score": c_scores[best], "t_from": taken, "c_from": c_used[best], "n": k})
+            out.append({**keys, "t_score": t_score, "c_score": float(c_scores[best]), "t_from": taken, "c_from": c_used[best], "n": k})
             taken += k
             c_used[best] += k
             c_left[best] -= k
+            if c_left[best] == 0:
+                right[best] = best + 1
+                left[best + 1] = best
     cols = exact + ["t_score", "c_score", "t_from", "c_from", "n"]
     return pd.DataFrame(out, columns=cols)
 
