@@ -109,3 +109,15 @@ def test_subgroups(spark):
     assert subgroup(df, "all").count() == 4
     assert [r.trial for r in subgroup(df, "early").collect()] == [1, 2]
     assert [r.trial for r in subgroup(df, "vax").collect()] == [2, 3]
+
+
+def test_subgroup_pairs_split_every_person_trial(spark):
+    from trialframe.plans.study_jobs import subgroup
+
+    rows = [(t, v) for t in range(1, 6) for v in (0, 1, 3)]
+    df = spark.createDataFrame(rows, "trial int, vaccination_count long")
+    everything = sorted(subgroup(df, "all").collect())
+    for first, second in (("vax", "unvax"), ("early", "late")):
+        a, b = subgroup(df, first).collect(), subgroup(df, second).collect()
+        assert not set(a) & set(b)
+        assert sorted(a + b) == everything

@@ -746,6 +746,21 @@ def results_table(spark: SparkSession, tables_dir: str, group: str = "all") -> D
     return results_from(hazard_table(records), contrasts_from_curves(curves)).orderBy("Rank_overall", "rank")
 
 
+def study_results_by_subgroup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results table for every analysis subgroup, stacked with a ``subgroup`` column.
+    The eligibility cascade is shared; scores, matching and bootstrap are refit per group,
+    since each subgroup is its own emulated trial."""
+    parts = []
+    for position, group in enumerate(SUBGROUPS):
+        _, _, _, _, records = _study_frames(spark, tables_dir, group=group)
+        table = results_from(hazard_table(records), contrasts_from_curves(bootstrap_curves(records)))
+        parts.append(table.select(F.lit(group).alias("subgroup"), F.lit(position).alias("subgroup_rank"), "*"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.orderBy("subgroup_rank", "Rank_overall", "rank")
+
+
 TABLE_ONE_VARIABLES = ("age", "female", "risk_factor_any", "last_bmi", "vaccination_count", "visits_before")
 
 
