@@ -45,23 +45,30 @@ def template_windows(table: DataFrame, key: str, window: int = WINDOW) -> DataFr
     """Rows (key, n_windows, place, template, slots): the hash of every template window and the
     values in its slots. A text with fewer words has one shorter window, a text without words none."""
     texts = table.select(key, canonical(F.coalesce("text", F.lit(""))).alias("valued"))
+    bare = F.regexp_replace("valued", r"([\x01-\x03])[^ ]*", "$1")
     has_slots = F.col("valued").rlike(r"[\x01-\x03]")
-    bare = F.when(has_slots, F.regexp_replace("valued", r"([\x01-\x03])[^ ]*", "$1")).otherwise(F.col("valued"))
     words = texts.select(
-        key, F.split(bare, " ").alias("words"), F.when(has_slots, F.split("valued", " ")).alias("values"),
-        F.when(F.col("valued") == "", 0).otherwise(F.greatest(F.lit(1), F.size(F.split(bare, " ")) - window + 1)).alias("n_windows"),
+        key, F.split(F.when(has_slots, bare).otherwise(F.col("valued")), " ").alias("words"),
+        F.when(has_slots, F.split("valued", " ")).alias("values"),
     )
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - window + 1))
+    no_slots = F.lit(None).cast("array<string>")
+
+    def hashed(i: Column) -> Column:
+        return F.xxhash64(F.slice("words", i, window)).alias("template")
 
     def slots(i: Column) -> Column:
         return F.filter(F.slice("values", i, window), lambda w: F.substring(w, 1, 1).isin(NUMBER, NAME, UNIT))
 
-    windows = F.transform(
-        F.sequence(F.lit(1), F.col("n_windows")),
-        lambda i: F.struct(F.xxhash64(F.slice("words", i, window)).alias("template"), slots(i).alias("slots")),
-    )
-    return words.where("n_windows > 0").select(key, "n_windows", F.posexplode(windows).alias("place", "w")).select(
-        key, "n_windows", "place", "w.template", "w.slots"
+    windows = (
+        F.when(F.col("words")[0] == "", None)
+        .when(F.col("values").isNull(), F.transform(starts, lambda i: F.struct(hashed(i), no_slots.alias("slots"))))
+        .otherwise(F.transform(starts, lambda i: F.struct(hashed(i), slots(i).alias("slots"))))
     )
+    # the plain explode would first compute all windows once more, to see whether there are any
+    placed = words.select(key, F.size("words").alias("n_words"), F.posexplode_outer(windows).alias("place", "w"))
+    n_windows = F.greatest(F.lit(1), F.col("n_words") - window + 1).alias("n_windows")
+    return placed.where("place is not null").select(key, n_windows, "place", "w.template", "w.slots")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
