@@ -192,8 +192,10 @@ def add_disjoint(spans: Column, more: Column) -> Column:
     return F.concat(spans, F.filter(more, lambda m: ~F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))))
 
 
-def find_personal_data(docs: DataFrame, selector: SpanSelector | None = None) -> DataFrame:
-    """Adds ``base_spans`` and ``spans`` to documents: arrays of (kind, start, end) in code
+def find_personal_data(
+    docs: DataFrame, selector: SpanSelector | None = None, base: str = "base_spans", every: str = "spans"
+) -> DataFrame:
+    """Adds the columns ``base_spans`` and ``spans`` (or other names) to documents: arrays of (kind, start, end) in code
     points, end exclusive, ordered by kind and start. ``spans`` holds the base spans, which
     may overlap, and the selected candidates that overlap none of them.
 
@@ -201,9 +203,9 @@ def find_personal_data(docs: DataFrame, selector: SpanSelector | None = None) ->
     """
     selector = selector or SpanSelector(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    found = docs.withColumn("base_spans", F.concat(*base_spans(text).values()))
+    found = docs.withColumn(base, F.concat(*base_spans(text).values()))
     found = selector.with_spans(found, "_more")
-    return found.withColumn("spans", add_disjoint(F.col("base_spans"), F.col("_more"))).drop("_more")
+    return found.withColumn(every, add_disjoint(F.col(base), F.col("_more"))).drop("_more")
 
 
 def redact(docs: DataFrame, selector: SpanSelector | None = None) -> DataFrame:
@@ -214,8 +216,8 @@ def redact(docs: DataFrame, selector: SpanSelector | None = None) -> DataFrame:
     Texts without spans, NULL ones included, stay as they are.
     """
     columns = docs.columns
-    found = find_personal_data(docs, selector)
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    found = find_personal_data(docs, selector, "_base", "_spans")
+    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def step(done: Column, s: Column) -> Column:
         gap = F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"])
@@ -228,8 +230,8 @@ def redact(docs: DataFrame, selector: SpanSelector | None = None) -> DataFrame:
         ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
         lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))),
     )
-    found = found.withColumn("text", F.when(F.size("spans") > 0, cleaned).otherwise(F.col("text")))
+    found = found.withColumn("text", F.when(F.size("_spans") > 0, cleaned).otherwise(F.col("text")))
     if "n_chars" in columns:
-        changed = F.when(F.size("spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+        changed = F.when(F.size("_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
         found = found.withColumn("n_chars", changed)
     return found.select(columns)
