@@ -30,8 +30,8 @@ SHORT_WORD = 96
 #: Words merged side by side in one matrix.
 MATRIX_ROWS = 4096
 #: Stretches of text kept per Python worker; a full cache is emptied and filled again.
-CACHE_ENTRIES = 400_000
-#: Texts encoded together, so that their unseen words share matrices.
+CACHE_ENTRIES = 200_000
+#: Texts encoded and answered together, so that their unseen words share matrices.
 BATCH_ROWS = 512
 #: Characters that Python counts as white space and the vocabulary's splitter does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -202,13 +202,10 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str | None = None) -> Da
     def tokens(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(shared.value)
         for array in texts:
-            ids, decoded = [], []
             for start in range(0, len(array), BATCH_ROWS):
-                ids += codec.encode([t or "" for t in array.slice(start, BATCH_ROWS).to_pylist()])
-                decoded += map(codec.decode, ids[start:])
-            yield pa.StructArray.from_arrays(
-                [pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"]
-            )
+                ids = codec.encode([t or "" for t in array.slice(start, BATCH_ROWS).to_pylist()])
+                decoded = pa.array(map(codec.decode, ids), pa.string())
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
 
     coded = F.arrow_udf(tokens, "struct<ids: binary, decoded: string>")(F.col("text"))
     return docs.withColumn("_tokens", coded).withColumns({
