@@ -109,7 +109,7 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited text, whose last third comes from the
     next document, and how alike they and the next document's are."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = sketch.with_next_document(sketch.with_sketch(docs), ["text", "fingerprint"])
+    pairs = sketch.with_next_document(docs, ["text", "fingerprint"], sketch.with_sketch)
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - third), F.substring(F.col("next_text"), F.lit(1), third))

@@ -8,7 +8,7 @@ words has an empty sketch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -90,9 +90,10 @@ def with_containment(rows: DataFrame, left: str, right: str, column: str) -> Dat
     return rows.withColumn(column, F.arrow_udf(compare, "double")(F.col(left), F.col(right)))
 
 
-def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next_document(docs: DataFrame, columns: list[str], derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Adds ``next_<column>`` from the document with the next smaller ``doc_id``; the
-    smallest is followed by the largest.
+    smallest is followed by the largest. ``derive`` may add columns to take from there; it runs
+    where neighbours have already met, so what it adds is not shuffled.
 
     Documents are dealt into id ranges of about equal count. The first document below each
     range is copied into it, so that every range finds all its neighbours by itself; the
@@ -112,6 +113,8 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
         into = F.create_map(*[F.lit(x) for pair in copies.items() for x in pair])[F.col("doc_id")]
     places = F.filter(F.array(F.struct(span.alias("span"), F.lit(False).alias("copy")), F.struct(into.alias("span"), F.lit(True).alias("copy"))),
                       lambda p: p["span"].isNotNull())
-    dealt = docs.withColumn("_place", F.explode(places))
-    order = Window.partitionBy("_place.span").orderBy("_place.copy", F.desc("doc_id"))
-    return dealt.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("not _place.copy").drop("_place")
+    dealt = docs.withColumn("_place", F.explode(places)).withColumns({"_span": F.col("_place.span"), "_copy": F.col("_place.copy")})
+    dealt = dealt.drop("_place").repartition(n // 2, "_span")
+    order = Window.partitionBy("_span").orderBy("_copy", F.desc("doc_id"))
+    followed = (derive(dealt) if derive else dealt).withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
+    return followed.where("not _copy").drop("_span", "_copy")
