@@ -165,14 +165,19 @@ def persons_with_site_manifest(person: DataFrame, manifest: DataFrame) -> DataFr
     )
 
 
-def minimal_cohort(cohort: DataFrame, bmi_days: DataFrame, start: dt.date = spec.STUDY_START) -> DataFrame:
-    """Cohort persons with a birth date, sex FEMALE or MALE and index on or after ``start``,
-    with the last BMI date up to index + 4 (NULL when none)."""
-    kept = cohort.filter(
+def fit_for_analysis(cohort: DataFrame, start: dt.date = spec.STUDY_START) -> DataFrame:
+    """Cohort persons with a birth date, sex FEMALE or MALE and index on or after ``start``."""
+    return cohort.filter(
         F.col("date_of_birth").isNotNull()
         & F.col("gender_concept_name").isin("FEMALE", "MALE")
         & (F.col("index_date") >= F.lit(start))
-    ).select("person_id", "index_date", "date_of_birth", "gender_concept_name")
+    )
+
+
+def minimal_cohort(cohort: DataFrame, bmi_days: DataFrame, start: dt.date = spec.STUDY_START) -> DataFrame:
+    """Cohort persons with a birth date, sex FEMALE or MALE and index on or after ``start``,
+    with the last BMI date up to index + 4 (NULL when none)."""
+    kept = fit_for_analysis(cohort, start).select("person_id", "index_date", "date_of_birth", "gender_concept_name")
     last_bmi = (
         bmi_days.select("person_id", "date")
         .join(kept.select("person_id", "index_date"), "person_id")

@@ -6,8 +6,9 @@ read from the model's output vectors with ``vector_to_array``, never a Python UD
 
 from __future__ import annotations
 
-import math
+import warnings
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
@@ -29,17 +30,18 @@ def fit_logistic(
 ) -> DataFrame:
     """Unpenalised maximum-likelihood logistic regression; adds ``propensity`` and ``logit``.
 
-    Rows with a NULL feature or label are not scored. Features are not standardised, so
+    Rows with a NULL feature or label are left out. With only one class of label there is no
+    model; all rows are then returned with NULL scores. A fit that stops at ``max_iter`` before
+    it converges gives a warning. Features are not standardised, so
     the fit is the plain MLE and does not depend on row order or partitioning.
     """
     features = list(features)
     complete = df.dropna(subset=features + [label])
     classes = complete.agg(F.countDistinct(label)).first()[0]
     if classes < 2:
-        # no rows, or only one arm: there is no model to fit and nothing is scored
         return complete.withColumns(
             {"propensity": F.lit(None).cast("double"), "logit": F.lit(None).cast("double")}
-        ).limit(0)
+        )
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(complete)
     # every optimiser iteration scans the training rows: keep them materialised
     assembled = assembled.withColumn("_label", F.col(label).cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -54,6 +56,8 @@ def fit_logistic(
         tol=tol,
         family="binomial",
     ).fit(assembled)
+    if model.summary.totalIterations >= max_iter:
+        warnings.warn(f"the propensity model did not converge in {max_iter} iterations", stacklevel=2)
     scored = model.transform(assembled)
     return scored.withColumns(
         {
@@ -110,7 +114,7 @@ def common_support(scored: DataFrame, score: str = "logit", treatment: str = "tr
 
 def score_strata(scored: DataFrame, n: int = 15, score: str = "logit", key: str = "person_id") -> DataFrame:
     """Stratum = 1 + number of interpolated k/n quantile edges strictly below the score."""
-    edges = [e for e in interpolated_quantiles(scored, score, key, [k / n for k in range(1, n)]) if e is not None]
+    edges = [e for e in interpolated_quantiles(scored, score, key, [Fraction(k, n) for k in range(1, n)]) if e is not None]
     stratum = F.lit(1)
     for e in edges:
         stratum = stratum + F.when(F.col(score) > F.lit(e), 1).otherwise(0)
@@ -128,7 +132,3 @@ def stratum_weights(strata: DataFrame, treatment: str = "treatment") -> DataFram
         F.when(F.col("_n1") == 0, F.lit(0.0)).otherwise(F.col("_n1") / F.col("_n0"))
     )
     return out.withColumn("weight", weight).drop("_n1", "_n0")
-
-
-def logit_of(p: float) -> float:
-    return math.log(p / (1 - p))

@@ -10,6 +10,7 @@ balanced however skewed the leading keys are.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -71,9 +72,11 @@ def quantile_bins(df: DataFrame, value: str, key: str, n_bins: int = 7) -> DataF
     return positioned.select(key, F.col(value).alias("value"), equal_count_bins(positioned, n_bins).alias("bin"))
 
 
-def interpolated_quantiles(df: DataFrame, value: str, key: str, probs: Sequence[float]) -> list[float | None]:
+def interpolated_quantiles(df: DataFrame, value: str, key: str, probs: Sequence[float | Fraction]) -> list[float | None]:
     """Quantiles by linear interpolation between order statistics at position (N-1)p.
 
+    A fraction gives the exact position, where a rounded p could fall just below a tied value.
+
     Only the two order statistics around each position reach the driver.
     """
     rows = df.filter(F.col(value).isNotNull()).select(key, value)
@@ -91,4 +94,4 @@ def interpolated_quantiles(df: DataFrame, value: str, key: str, probs: Sequence[
         wanted.update((lo, hi))
         spots.append((x, lo, hi))
     picked = dict(positioned.filter(F.col("_pos").isin(sorted(wanted))).select("_pos", value).collect())
-    return [picked[lo] + (x - lo) * (picked[hi] - picked[lo]) for x, lo, hi in spots]
+    return [picked[lo] + float(x - lo) * (picked[hi] - picked[lo]) for x, lo, hi in spots]

@@ -126,7 +126,7 @@ def propensity_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
             "person_id",
             F.coalesce("y", F.lit(0)).alias("y"),
             F.col("age_at_index").cast("double").alias("age"),
-            (F.col("gender_concept_name") == "FEMALE").cast("double").alias("female"),
+            F.when(F.col("gender_concept_name") == "FEMALE", 1.0).otherwise(0.0).alias("female"),
             F.coalesce("cci_score", F.lit(0)).cast("double").alias("cci"),
         )
     )
@@ -137,7 +137,7 @@ def propensity_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _matched_with_covariates(spark: SparkSession, tables_dir: str):
     ctx = StudyContext(spark, tables_dir)
     records = cell_records(ctx).join(ctx.charlson, "person_id", "left").withColumn(
-        "female", (F.col("gender_concept_name") == "FEMALE").cast("int")
+        "female", F.when(F.col("gender_concept_name") == "FEMALE", 1).otherwise(0)
     )
     matched = matching.match_nearest(records, ["data_partner_id"], "logit")
     return ctx, records, matched
@@ -213,9 +213,11 @@ def _cox(spark: SparkSession, tables_dir: str):
 
 
 def cox_efron_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cox model of time to the composite outcome on treatment, Efron ties."""
+    """Cox model of time to the composite outcome on treatment, Efron ties. Without records
+    the one row has n = 0 and converged = false."""
     _, _, fits = _cox(spark, tables_dir)
-    return fits.select("coef", "hr", "se", "n", "events", "converged")
+    columns = ["coef", "hr", "se", "n", "events", "converged"]
+    return spark.range(1).join(fits.select(*columns), how="left").select(*columns).fillna(0, ["n", "events"]).fillna(False, ["converged"])
 
 
 def _variances(spark: SparkSession, tables_dir: str, clusters):
@@ -235,11 +237,10 @@ def cluster_robust_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def two_way_cluster_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two-way clustered variance (site + person - record) and its 95% limits."""
+    """Two-way clustered variance (site + person - record) and its 95% limits. With a single
+    cluster of some kind the variance is undefined and the row holds NULLs."""
     v = _variances(spark, tables_dir, ["data_partner_id", "person_id", "_row"])
-    c = F.col("k") / (F.col("k") - 1)
-    sign = F.when(F.col("cluster") == "_row", -1.0).otherwise(1.0)
-    total = v.groupBy("analysis", "coef").agg(F.sum(sign * c * F.col("v")).alias("V"))
+    total = v.groupBy("analysis", "coef").agg(survival.two_way_variance().alias("V"))
     se = F.when(F.col("V") >= 0, F.sqrt("V"))
     return total.select(
         se.alias("adjusted_se"),

@@ -8,21 +8,22 @@ each stage under a run name so that a stopped run resumes at the first unfinishe
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe import __version__, spec
+from trialframe.functions.dates import era_label
 from trialframe.functions.recode import bmi_category, race_group
 from trialframe.operators import labs, matching, propensity, ranking, reports, survival, trials, visits
+from trialframe.operators.cohort import fit_for_analysis
 from trialframe.operators.concepts import pivot_flags
-from trialframe.operators.projection import role_columns
 from trialframe.operators.deaths import vaccine_doses
+from trialframe.operators.projection import role_columns
 from trialframe.plans.context import StudyContext
 from trialframe.plans.persist import StageStore, cut_lineage
 from trialframe.session import ship_package, work_root
+from trialframe.sources.filesystem import content_key
 
 # Named groups that OR raw concept flags together (sheet prefixes, upper case).
 FLAG_GROUPS = {
@@ -165,8 +166,12 @@ def trial_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel(ctx: StudyContext) -> DataFrame:
-    """Person-trial panel: demographics, baselines, exposure and state, event dates, outcomes."""
-    persons = ctx.cohort.select(
+    """Person-trial panel: demographics, baselines, exposure and state, event dates, outcomes.
+
+    It holds the persons fit for analysis who had not started the study drug before their
+    index date."""
+    population = fit_for_analysis(ctx.cohort).join(trials.new_users(ctx.cohort, ctx.drug_days), "person_id", "left_semi")
+    persons = population.select(
         "person_id", "data_partner_id", "index_date", "run_date", "date_of_birth", "age_at_index",
         F.when(F.col("gender_concept_name") == "FEMALE", 1).otherwise(0).alias("female"),
         F.col("gender_concept_name").alias("sex"),
@@ -176,6 +181,8 @@ def panel(ctx: StudyContext) -> DataFrame:
     first_fact = (
         visits.visit_units(ctx.t.microvisits_to_macrovisits).select("person_id", "date")
         .unionByName(ctx.flags.select("person_id", "date"))
+        .unionByName(ctx.lab_stats.select("person_id", "date"))
+        .unionByName(vaccine_doses(ctx.t.vaccine_fact).select("person_id", F.col("dose_date").alias("date")))
         .groupBy("person_id").agg(F.min("date").alias("first_fact_date"))
     )
     util = visits.visit_utilization(ctx.t.microvisits_to_macrovisits, ctx.cohort).select(
@@ -338,7 +345,7 @@ def session_store(spark: SparkSession, tables_dir: str) -> StageStore:
     """Stages shared by the study jobs of one Spark application over one input folder, so
     a second job of the same session reads the first one's eligible person-trials, scores
     and pairs instead of recomputing them."""
-    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+    key = content_key(spark, tables_dir)
     return StageStore(spark, f"session-{spark.sparkContext.applicationId}-{key}-v{__version__}")
 
 
@@ -434,10 +441,10 @@ def propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matched_trials(scored: DataFrame) -> DataFrame:
-    """1:1 pairs exact on trial day and site, never the same person in a pair."""
-    recs = scored.withColumn("_rid", F.concat_ws("-", "person_id", "trial"))
-    recs = recs.withColumn("_key", F.xxhash64("_rid"))
-    m = matching.match_nearest(recs, ["trial", "data_partner_id"], "logit", key="_key")
+    """1:1 pairs exact on trial day, site, variant era and dose count, never the same person in a pair."""
+    recs = scored.withColumn("_key", F.col("person_id") * 8 + F.col("trial"))  # trials are numbered below 8
+    recs = recs.withColumn("era", era_label(F.col("index_date")))
+    m = matching.match_nearest(recs, ["trial", "data_partner_id", "era", "vaccination_count"], "logit", key="_key")
     keyed = m.join(recs.select("_key", "person_id"), "_key")
     return keyed.select("person_id", "trial", "treatment", F.col("subclass").cast("string").alias("subclass"), "distance", "weights")
 
@@ -477,10 +484,8 @@ def hazard_table(records: DataFrame) -> DataFrame:
         resid = survival.residual_table(counts, fits, model)
         v = survival.clustered_variance(rec, resid, fits, "treatment", "time", "status",
                                         ["subclass", "person_id", "_row"], "analysis")
-        c = F.col("k") / (F.col("k") - 1)
-        sign = F.when(F.col("cluster") == "_row", -1.0).otherwise(1.0)
         two_way = v.groupBy("analysis").agg(
-            F.sum(sign * c * F.col("v")).alias("V"),
+            survival.two_way_variance().alias("V"),
             F.max(F.when(F.col("cluster") == "subclass", F.col("v"))).alias("v_pair"),
         )
         out = fits.join(two_way, "analysis", "left")
@@ -792,7 +797,7 @@ def study_end_to_end(spark: SparkSession, tables_dir: str, run_name: str | None
     """The whole study from raw tables to the results table. Stages (eligible person-trials,
     scores, matched pairs, analysis records) are written under ``run_name``; a rerun with the
     same name reads finished stages and computes only what is missing."""
-    run_name = run_name or f"study-{hashlib.sha1(tables_dir.encode()).hexdigest()[:12]}-v{__version__}"
+    run_name = run_name or f"study-{content_key(spark, tables_dir)}-v{__version__}"
     store = StageStore(spark, run_name)
     _, _, _, _, records = _study_frames(spark, tables_dir, store)
     curves = store.stage("curves", lambda: bootstrap_curves(records))
@@ -821,6 +826,8 @@ def index_relative_flags(spark: SparkSession, tables_dir: str, window: int = 60)
     days = (
         visits.visit_units(ctx.t.microvisits_to_macrovisits).select("person_id", "date")
         .unionByName(ctx.flags.select("person_id", "date"))
+        .unionByName(ctx.lab_stats.select("person_id", "date"))
+        .unionByName(vaccine_doses(ctx.t.vaccine_fact).select("person_id", F.col("dose_date").alias("date")))
         .dropDuplicates()
     )
     tied = visits.index_associated_visits(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -41,8 +42,9 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for persisted stages: the session's ``spark.checkpoint.dir``.
 
-    When the setting is absent (local runs and tests) a fresh folder is made and set as
-    the checkpoint directory, so that ``DataFrame.checkpoint`` works as well.
+    When the setting is absent in a local session, a fresh folder is made and set as the
+    checkpoint directory, so that ``DataFrame.checkpoint`` works as well. A cluster needs the
+    setting, since its machines do not share such a folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -50,6 +52,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trialframe-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 

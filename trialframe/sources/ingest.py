@@ -10,13 +10,13 @@ rerun after a stop reuses the tables already written and recomputes only the res
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe import __version__, spec
 from trialframe.plans.persist import StageStore
+from trialframe.sources.filesystem import content_key
 from trialframe.sources.tables import EVENT_DATE, SCHEMAS, read_table, table_path
 
 EVENT_TABLES = (
@@ -59,7 +59,7 @@ def ingest_raw_extract(spark: SparkSession, tables_dir: str, run_name: str | Non
     copies of the event tables, and return per event table the row accounting."""
     for name in SCHEMAS:
         check_columns(spark, tables_dir, name)
-    run_name = run_name or f"ingest-{hashlib.sha1(tables_dir.encode()).hexdigest()[:12]}-v{__version__}"
+    run_name = run_name or f"ingest-{content_key(spark, tables_dir)}-v{__version__}"
     store = StageStore(spark, run_name)
     manifest = read_table(spark, tables_dir, "manifest_safe_harbor")
     summaries = []

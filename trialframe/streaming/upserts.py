@@ -13,17 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from trialframe.sources.filesystem import child_names, exists
-from trialframe.sources.tables import SCHEMAS
+from trialframe.sources.filesystem import child_names, exists, is_folder
+from trialframe.sources.tables import SCHEMAS, table_path
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table as a file stream with its declared schema; new files are new rows."""
+    """A raw table as a file stream with its declared schema; new files are new rows.
+
+    The table is one file, or a folder of part files to which more may be added."""
     schema = StructType([StructField(c, t) for c, t in SCHEMAS[name]])
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(tables_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(tables_dir)
 
 
 class UpsertLog:
