@@ -75,3 +75,14 @@ def test_panel_holds_new_users_from_the_study_start(spark, sf001):
     seen = panel.agg(F.min("index_date"), F.collect_set("sex")).first()
     assert seen[0] >= max(spec.STUDY_START, dt.date(2021, 12, 1)) and set(seen[1]) == {"FEMALE", "MALE"}
     assert panel.join(drug_days, "person_id").where("drug_date < index_date").limit(1).count() == 0
+
+
+def test_pairs_agree_on_day_site_era_and_doses(spark):
+    big, day = 9_000_000_000_000_000_000, dt.date(2022, 2, 1)
+    rows = [
+        (big, 1, 7, 1, 0.50, day, 2), (big + 1, 1, 7, 0, 0.50, day, 1), (big + 2, 1, 7, 0, 0.51, day, 2),
+        (big + 3, 2, 7, 0, 0.50, day, 2), (big + 4, 1, 7, 0, 0.50, dt.date(2020, 4, 1), 2), (big + 5, 1, 8, 0, 9.0, day, 2),
+    ]
+    columns = "person_id long, trial int, data_partner_id int, treatment int, logit double, index_date date, vaccination_count long"
+    matched = study_jobs.matched_trials(spark.createDataFrame(rows, columns)).collect()
+    assert {(r.person_id - big, r.trial) for r in matched} == {(0, 1), (2, 1)}

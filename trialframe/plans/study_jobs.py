@@ -442,7 +442,8 @@ def propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matched_trials(scored: DataFrame) -> DataFrame:
     """1:1 pairs exact on trial day, site, variant era and dose count, never the same person in a pair."""
-    recs = scored.withColumn("_key", F.col("person_id") * 8 + F.col("trial"))  # trials are numbered below 8
+    # unique and in the order of person and trial; ids may fill all of a bigint
+    recs = scored.withColumn("_key", F.col("person_id").cast("decimal(20,0)") * 10 + F.col("trial").cast("int"))
     recs = recs.withColumn("era", era_label(F.col("index_date")))
     m = matching.match_nearest(recs, ["trial", "data_partner_id", "era", "vaccination_count"], "logit", key="_key")
     keyed = m.join(recs.select("_key", "person_id"), "_key")
