@@ -109,12 +109,12 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited text, whose last third comes from the
     next document, and how alike they and the next document's are."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = sketch.with_next_document(docs, ["text", "fingerprint"], sketch.with_sketch)
+    pairs = sketch.with_next_document(docs, ["text"])
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - third), F.substring(F.col("next_text"), F.lit(1), third))
-    pairs = pairs.select("doc_id", n.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
-    pairs = sketch.with_sketch(pairs, "edited", "edited_fingerprint")
+    pairs = pairs.withColumns({"n_chars": n.cast("long"), "edited": edited})
+    pairs = sketch.with_sketches(pairs, {"fingerprint": "text", "next_fingerprint": "next_text", "edited_fingerprint": "edited"})
     pairs = sketch.with_containment(pairs, "fingerprint", "edited_fingerprint", "near_edited")
     pairs = sketch.with_containment(pairs, "fingerprint", "next_fingerprint", "near_next")
     return pairs.select(

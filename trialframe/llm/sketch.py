@@ -8,7 +8,7 @@ words has an empty sketch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,16 +67,27 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
     return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
 
 
-def with_sketch(docs: DataFrame, text: str = "text", column: str = "fingerprint") -> DataFrame:
-    """Adds the fingerprint of a text column; a NULL text counts as empty."""
+def with_sketches(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Adds fingerprints of text columns, given as {new column: text column}; a NULL text counts
+    as empty. A text that also stands in the row before is sketched only once."""
     ship_package(docs.sparkSession)
+    names = list(columns)
 
-    def sketches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sketcher = Sketcher()
-        for array in texts:
-            yield pa.array([to_text(sketcher.sketch(t.as_py() or "")) for t in array], pa.string())
+    def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sketcher, known = Sketcher(), {}
+        for batch in batches:
+            found: list[list[str]] = [[] for _ in names]
+            for row in batch:
+                texts = [t or "" for t in row.as_py().values()]
+                known = {t: known[t] if t in known else to_text(sketcher.sketch(t)) for t in texts}
+                for column, t in zip(found, texts):
+                    column.append(known[t])
+            yield pa.StructArray.from_arrays([pa.array(column, pa.string()) for column in found], names)
 
-    return docs.withColumn(column, F.arrow_udf(sketches, "string")(F.col(text)))
+    fields = ", ".join(f"`{name}`: string" for name in names)
+    texts = F.struct(*[F.col(text).alias(name) for name, text in columns.items()])
+    sketched = docs.withColumn("_sketches", F.arrow_udf(sketches, f"struct<{fields}>")(texts))
+    return sketched.withColumns({name: F.col("_sketches")[name] for name in names}).drop("_sketches")
 
 
 def with_containment(rows: DataFrame, left: str, right: str, column: str) -> DataFrame:
@@ -90,10 +101,10 @@ def with_containment(rows: DataFrame, left: str, right: str, column: str) -> Dat
     return rows.withColumn(column, F.arrow_udf(compare, "double")(F.col(left), F.col(right)))
 
 
-def with_next_document(docs: DataFrame, columns: list[str], derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Adds ``next_<column>`` from the document with the next smaller ``doc_id``; the
-    smallest is followed by the largest. ``derive`` may add columns to take from there; it runs
-    where neighbours have already met, so what it adds is not shuffled.
+    smallest is followed by the largest. Derive further columns after this step: what is
+    added before it is shuffled, and Python functions between shuffle and window cause a second one.
 
     Documents are dealt into id ranges of about equal count. The first document below each
     range is copied into it, so that every range finds all its neighbours by itself; the
@@ -116,5 +127,5 @@ def with_next_document(docs: DataFrame, columns: list[str], derive: Callable[[Da
     dealt = docs.withColumn("_place", F.explode(places)).withColumns({"_span": F.col("_place.span"), "_copy": F.col("_place.copy")})
     dealt = dealt.drop("_place").repartition(n // 2, "_span")
     order = Window.partitionBy("_span").orderBy("_copy", F.desc("doc_id"))
-    followed = (derive(dealt) if derive else dealt).withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
+    followed = dealt.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
     return followed.where("not _copy").drop("_span", "_copy")
