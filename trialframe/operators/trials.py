@@ -225,6 +225,13 @@ def exclude_prevalent(cohort: DataFrame, long_covid: DataFrame, use_window_start
     return cohort.select("person_id").join(prevalent, "person_id", "left_anti")
 
 
+def post_acute_onset(long_covid: DataFrame) -> DataFrame:
+    """(person_id, onset): the first day of a person's post-acute condition, which is the start
+    of its window where one is given."""
+    onset = F.min(F.coalesce("window_start", "date")).alias("onset")
+    return long_covid.filter(F.col("long_covid") == 1).groupBy("person_id").agg(onset)
+
+
 def expand_person_months(
     records: DataFrame,
     long_covid: DataFrame,
@@ -232,19 +239,15 @@ def expand_person_months(
 ) -> DataFrame:
     """Calendar-month follow-up rows for the post-acute outcome, cut at outcome or death.
 
-    ``records`` has (person_id, trial, treatment, subclass, date, death_date). Follow-up
-    runs from the trial date to the earliest of the outcome, death and date + horizon;
-    one row per calendar month touched, numbered from 1, with ``outcome`` 1 in the month
-    of the outcome.
+    ``records`` has (person_id, trial, treatment, subclass, date, end_day, death_date).
+    Follow-up runs from the trial date to the earliest of the outcome, death, the end of the
+    data and date + horizon; one row per calendar month touched, numbered from 1, with
+    ``outcome`` 1 in the month of the outcome.
     """
-    outcome = (
-        long_covid.filter(F.col("long_covid") == 1)
-        .groupBy("person_id")
-        .agg(F.min("date").alias("outcome_date"))
-    )
+    outcome = post_acute_onset(long_covid).withColumnRenamed("onset", "outcome_date")
     r = records.join(outcome, "person_id", "left")
     r = r.filter(F.col("outcome_date").isNull() | (F.col("outcome_date") >= F.col("date")))
-    stop = F.least(F.col("outcome_date"), F.col("death_date"), F.date_add("date", horizon_days))
+    stop = F.least("outcome_date", "death_date", "end_day", F.date_add("date", horizon_days))
     r = r.withColumn("_stop", stop).filter(F.col("_stop") >= F.col("date"))
     months = F.sequence(F.trunc("date", "month"), F.trunc("_stop", "month"), F.expr("INTERVAL 1 MONTH"))
     e = r.select(
@@ -268,13 +271,9 @@ def long_horizon_records(
     person-trial: status 1 outcome, 2 death first, 0 neither; time capped at the horizon.
 
     ``records`` has (person_id, trial, treatment, subclass, date, end_day, death_date).
-    Follow-up starts at the outcome window's start when one is given.
+    The outcome happens at the start of its window when one is given.
     """
-    lc = (
-        long_covid.filter(F.col("long_covid") == 1)
-        .groupBy("person_id")
-        .agg(F.min("date").alias("lc_date"))
-    )
+    lc = post_acute_onset(long_covid).withColumnRenamed("onset", "lc_date")
     r = records.join(lc, "person_id", "left")
     lc_raw = F.datediff(F.coalesce("lc_date", "end_day"), "date")
     death_raw = F.datediff(F.coalesce("death_date", "end_day"), "date") + 1

@@ -9,6 +9,7 @@ each stage under a run name so that a stopped run resumes at the first unfinishe
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import Interaction, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from trialframe.operators.deaths import vaccine_doses
 from trialframe.operators.projection import role_columns
 from trialframe.plans.context import StudyContext
 from trialframe.plans.persist import StageStore, cut_lineage
-from trialframe.session import ship_package, work_root
+from trialframe.session import ship_package
 from trialframe.sources.filesystem import content_key
 
 # Named groups that OR raw concept flags together (sheet prefixes, upper case).
@@ -249,6 +250,7 @@ def cascade_before_sites(long_horizon: bool = False) -> list[tuple[str, str, Col
     ]
     if long_horizon:
         steps.append(("10a", "no post-acute condition before index", c("prevalent") == 0))
+        steps.append(("10b", "no post-acute condition by the trial date", c("onset").isNull() | (c("onset") > c("date"))))
     steps += [
         ("11", "28 days of follow-up data", F.datediff("end_day", "date") + 1 >= 28),
         ("12", "a year of prior data", F.datediff("date", "first_fact_date") >= 365),
@@ -278,16 +280,18 @@ def first_failed_step(rows: DataFrame, steps) -> DataFrame:
 
 
 def _remaining(marked: DataFrame, steps, offset: int) -> DataFrame:
-    """Rows and persons left after each step of one pass, in one aggregation."""
-    counts = []
-    for pos, (label, desc, _) in enumerate(steps):
-        alive = F.col("first_failed_step").isNull() | (F.col("first_failed_step") > pos + 1)
-        counts.append(F.struct(
+    """Rows and persons left after each step of one pass. A person is left as long as any of
+    their rows is, so each person is first reduced to the number of rows left per step."""
+    failed = F.coalesce("first_failed_step", F.lit(len(steps) + 1))
+    persons = marked.groupBy("person_id").agg(*[F.count_if(failed > pos + 1).alias(f"_{pos}") for pos in range(len(steps))])
+    counts = [
+        F.struct(
             F.lit(offset + pos + 1).alias("position"), F.lit(label).alias("step"), F.lit(desc).alias("description"),
-            F.count(F.when(alive, 1)).alias("person_trials"),
-            F.countDistinct(F.when(alive, F.col("person_id"))).alias("persons"),
-        ))
-    return marked.agg(F.array(*counts).alias("a")).select(F.inline("a"))
+            F.coalesce(F.sum(f"_{pos}"), F.lit(0)).alias("person_trials"), F.count_if(F.col(f"_{pos}") > 0).alias("persons"),
+        )
+        for pos, (label, desc, _) in enumerate(steps)
+    ]
+    return persons.agg(F.array(*counts).alias("a")).select(F.inline("a"))
 
 
 def _left(df: DataFrame, position: int, label: str, desc: str) -> DataFrame:
@@ -297,23 +301,23 @@ def _left(df: DataFrame, position: int, label: str, desc: str) -> DataFrame:
     )
 
 
-BIN_VARIABLES = ("visits_before", "sdoh2_by_preferred_county", "age")
+BIN_VARIABLES = ("visits_before", "hosp_before", "ed_before", "cci_score", "sdoh2_by_preferred_county", "age")
 
 
-def apply_eligibility(ctx: StudyContext, long_horizon: bool = False) -> tuple[DataFrame, DataFrame]:
+def apply_eligibility(ctx: StudyContext, rows: DataFrame, long_horizon: bool = False) -> tuple[DataFrame, DataFrame]:
     """Eligible person-trials (with quantile bins and outcomes) and the attrition table.
 
-    ``long_horizon`` adds the exclusion of persons whose post-acute condition (or its
-    window) began before the index date, after step 10.
+    ``rows`` is the written trial panel. ``long_horizon`` adds, after step 10, the exclusion of
+    persons whose post-acute condition (or its window) began before the index date, and of
+    person-trials that it precedes.
     """
-    rows = panel(ctx)
     if long_horizon:
-        keep = trials.exclude_prevalent(ctx.cohort, ctx.t.long_covid_dates).withColumn("prevalent", F.lit(0))
+        persons = rows.select("person_id", "index_date").dropDuplicates()
+        keep = trials.exclude_prevalent(persons, ctx.t.long_covid_dates).withColumn("prevalent", F.lit(0))
         rows = rows.join(keep, "person_id", "left").fillna(1, subset=["prevalent"])
-    work_root(ctx.spark)
+        rows = rows.join(trials.post_acute_onset(ctx.t.long_covid_dates), "person_id", "left")
     first, second = cascade_before_sites(long_horizon), cascade_after_sites()
-    # the panel plan is large and several actions read it: cut its lineage once
-    marked_a = cut_lineage(first_failed_step(rows, first))
+    marked_a = first_failed_step(rows, first)
     passed_a = marked_a.filter(F.col("first_failed_step").isNull()).drop("first_failed_step")
     treated_sites = passed_a.filter(F.col("treatment") == 1).select("data_partner_id").dropDuplicates()
     after_sites = passed_a.join(treated_sites, "data_partner_id", "left_semi")
@@ -357,7 +361,8 @@ def eligibility(ctx: StudyContext, long_horizon: bool = False, store: StageStore
 
     def part(which: str) -> DataFrame:
         if not built:
-            built["eligible"], built["attrition"] = apply_eligibility(ctx, long_horizon)
+            rows = store.stage("panel", lambda: panel(ctx))  # both samples start from it
+            built["eligible"], built["attrition"] = apply_eligibility(ctx, rows, long_horizon)
         return built[which]
 
     eligible = store.stage(f"eligible-{tag}", lambda: part("eligible"))
@@ -388,12 +393,13 @@ RACE_LEVELS = (
 )
 
 
-def design_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Day indicators d1..d5 and day-by-predictor interactions over the study predictors."""
+def predictors(df: DataFrame) -> dict[str, Column]:
+    """The study predictors as 0/1 columns without NULLs. One level of every category is left
+    out, so that no columns add up to 1."""
     risk = role_columns(df, prefixes=["risk_factor_"], exclude=["risk_factor_any"])
-    bmi_levels = ["UNDER_25", "25_TO_30", "30_TO_40", "40_AND_OVER", "MISSING"]
+    bmi_levels = ["25_TO_30", "30_TO_40", "40_AND_OVER", "MISSING"]
     base = {f"bmi_{b.lower()}": (F.col("bmi_class") == b).cast("int") for b in bmi_levels}
-    for col in ("visits_before_bin", "sdoh2_by_preferred_county_bin", "age_bin"):
+    for col in (f"{variable}_bin" for variable in BIN_VARIABLES):
         for k in range(2, 8):
             base[f"{col}_{k}"] = (F.col(col) == k).cast("int")
     for r in risk:
@@ -401,19 +407,26 @@ def design_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
     base["female"] = F.col("female")
     for level in RACE_LEVELS:
         base["race_" + level.lower().replace(" ", "_")] = (F.col("race") == level).cast("int")
-    # lab dummies from the last values as of the trial date; 0 when the lab is missing
-    for lab, column, cats in (("ALT", "last_alt", ("low", "normal", "high")), ("EGFR", "last_egfr", ("normal", "low")),
+    # lab dummies from the last values as of the trial date; 0 when the lab is missing, which
+    # the eligible rows' eGFR never is
+    for lab, column, cats in (("ALT", "last_alt", ("low", "normal", "high")), ("EGFR", "last_egfr", ("low",)),
                               ("CREATININE", "last_creatinine", ("normal",))):
         category = labs.lab_category(F.lit(lab), F.col(column), F.col("sex"))
         for cat in cats:
             base[f"{lab.lower()}_{cat}"] = (category == cat).cast("int")
+    return {name: F.coalesce(e, F.lit(0)).cast("double") for name, e in base.items()}
+
+
+def design_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Day indicators d1..d5 and day-by-predictor interactions over the study predictors."""
+    base = predictors(df)
     exprs, names = {}, []
     for d in range(1, 6):
         day = (F.col("trial") == d).cast("int")
         exprs[f"d{d}"] = day.cast("double")
         names.append(f"d{d}")
         for name, e in base.items():
-            exprs[f"d{d}_{name}"] = (day * F.coalesce(e, F.lit(0))).cast("double")
+            exprs[f"d{d}_{name}"] = day * e
             names.append(f"d{d}_{name}")
     return df.withColumns(exprs), names
 
@@ -426,9 +439,17 @@ def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scores(ctx: StudyContext, eligible: DataFrame, tol: float = 1e-6) -> DataFrame:
-    """Pooled model without intercept, at most 1,000 iterations, Spark's default tolerance."""
-    designed, names = design_columns(eligible)
-    scored = propensity.fit_logistic(designed, names, "treatment", intercept=False, max_iter=1000, tol=tol)
+    """Pooled model without intercept, at most 1,000 iterations, Spark's default tolerance.
+    Its terms are those of ``design_columns``, multiplied as vectors: hundreds of separate
+    columns would be too many for generated code."""
+    days = {f"_day_{d}": (F.col("trial") == d).cast("double") for d in range(1, 6)}
+    base = {f"_x_{name}": e for name, e in predictors(eligible).items()}
+    rows = eligible.withColumns(days | base)
+    rows = VectorAssembler(inputCols=list(days), outputCol="_days").transform(rows)
+    rows = VectorAssembler(inputCols=list(base), outputCol="_predictors").transform(rows)
+    rows = Interaction(inputCols=["_days", "_predictors"], outputCol="_by_day").transform(rows)
+    designed = rows.select(*eligible.columns, "_days", "_by_day")
+    scored = propensity.fit_logistic(designed, ["_days", "_by_day"], "treatment", intercept=False, max_iter=1000, tol=tol)
     keep = [c for c in eligible.columns] + ["propensity", "logit"]
     return scored.select(*keep).filter(F.col("logit").isNotNull())
 
@@ -529,9 +550,20 @@ def subgroup(trials_df: DataFrame, name: str = "all") -> DataFrame:
     return trials_df.filter(SUBGROUPS[name])
 
 
+def _post_acute_frames(ctx: StudyContext, store: StageStore, group: str = "all"):
+    """Sample, matched pairs and 180-day records of the post-acute outcome. It has its own
+    sample, so its scores are fitted and its pairs are matched apart from the 14-day outcomes."""
+    sample, _ = eligibility(ctx, long_horizon=True, store=store)
+    sample = subgroup(sample, group)
+    scored = store.stage(f"scored-long-{group}", lambda: scores(ctx, sample))
+    matched = store.stage(f"matched-long-{group}", lambda: matched_trials(scored))
+    return sample, matched, _long_horizon(ctx, matched, sample)
+
+
 def _study_frames(spark: SparkSession, tables_dir: str, store: StageStore | None = None, group: str = "all"):
     """Eligible person-trials of ``group``, scores, matched pairs and analysis records, each
-    a stage of ``store`` (the session's stages by default)."""
+    a stage of ``store`` (the session's stages by default). The records of the post-acute
+    outcome come from its own sample and pairs."""
     ctx = StudyContext(spark, tables_dir)
     store = store or session_store(spark, tables_dir)
     eligible_all, _ = eligibility(ctx, store=store)
@@ -540,7 +572,7 @@ def _study_frames(spark: SparkSession, tables_dir: str, store: StageStore | None
     matched = store.stage(f"matched-{group}", lambda: matched_trials(scored))
     records = store.stage(
         f"records-{group}",
-        lambda: _analysis_records(matched, eligible).unionByName(_long_horizon(ctx, matched, eligible)),
+        lambda: _analysis_records(matched, eligible).unionByName(_post_acute_frames(ctx, store, group)[-1]),
     )
     return ctx, eligible, scored, matched, records
 
@@ -583,15 +615,24 @@ def censoring_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expand_person_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar-month follow-up rows of matched person-trials for the post-acute outcome."""
-    _, eligible, _, matched, _ = _study_frames(spark, tables_dir)
-    rows = matched.join(eligible.select("person_id", "trial", "date", "death_date"), ["person_id", "trial"])
-    return trials.expand_person_months(rows, StudyContext(spark, tables_dir).t.long_covid_dates)
+    ctx = StudyContext(spark, tables_dir)
+    sample, matched, _ = _post_acute_frames(ctx, session_store(spark, tables_dir))
+    rows = matched.join(sample.select("person_id", "trial", "date", "end_day", "death_date"), ["person_id", "trial"])
+    return trials.expand_person_months(rows, ctx.t.long_covid_dates)
 
 
 def long_horizon_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """180-day survival records for the post-acute outcome with death competing."""
-    ctx, eligible, _, matched, _ = _study_frames(spark, tables_dir)
-    return _long_horizon(ctx, matched, eligible)
+    return _post_acute_frames(StudyContext(spark, tables_dir), session_store(spark, tables_dir))[-1]
+
+
+def post_acute_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The post-acute outcome from its own sample, scores and pairs: subdistribution hazard
+    ratio, relative risk and risk reduction at 180 days, with death competing."""
+    store = session_store(spark, tables_dir)
+    records = store.stage("records-long-all", lambda: _post_acute_frames(StudyContext(spark, tables_dir), store)[-1])
+    results = results_from(hazard_table(records), contrasts_from_curves(bootstrap_curves(records)))
+    return results.filter(F.col("Outcome") == OUTCOME_NAMES[5]).orderBy("Rank_overall", "rank")
 
 
 def bootstrap_records(records: DataFrame, n_boot: int = 99, seed: int = 2024) -> DataFrame:
@@ -636,12 +677,14 @@ def bootstrap_records(records: DataFrame, n_boot: int = 99, seed: int = 2024) ->
 
 def bootstrap_curves(records: DataFrame, n_boot: int = 99, seed: int = 2024, days: int = spec.HORIZON_DAYS) -> DataFrame:
     """Predicted survival per (outcome, replicate, day) for both arms, fitted on the
-    per-replicate count tables of ``bootstrap_records``; replicate 999 is the full sample."""
-    allrec = bootstrap_records(records, n_boot, seed)
+    per-replicate count tables of ``bootstrap_records``; replicate 999 is the full sample.
+    The post-acute outcome has pairs of its own, which are drawn apart from the others."""
+    short = bootstrap_records(records.filter(F.col("analysis") != 5), n_boot, seed)
+    long = bootstrap_records(records.filter(F.col("analysis") == 5), n_boot, seed)
     curves = []
     for model, ids, horizon in (("cox", [1, 2, 4], days), ("fine_gray", [3], days),
                                 ("fine_gray", [5], spec.LONG_HORIZON_DAYS)):
-        part = allrec.filter(F.floor(F.col("analysis") / 1000).isin(ids))
+        part = (long if ids == [5] else short).filter(F.floor(F.col("analysis") / 1000).isin(ids))
         if model == "cox":
             part = part.withColumn("status", F.when(F.col("status") == 1, 1).otherwise(0))
         counts = survival.event_counts(part, "treatment", "time", "status", "analysis", weight="times")
@@ -727,7 +770,8 @@ RANK = {"composite": 1, "hosp_death": 2, "hosp_cr": 3, "death": 4, "long_covid":
 
 def results_from(hazards: DataFrame, risks: DataFrame) -> DataFrame:
     """Stack risks (relative risk ranks 1-5, risk reduction 6-10; overall rank 1) and
-    hazard ratios (ranks 1-5 with two-way limits; overall rank 2)."""
+    hazard ratios (ranks 1-5 with two-way limits; overall rank 2). All fifteen rows are there;
+    an outcome without a fit has NULL estimates."""
     rank = F.create_map(*[x for k, v in RANK.items() for x in (F.lit(k), F.lit(v))])
     r = risks.select(
         F.col("outcome").alias("Outcome"),
@@ -741,7 +785,14 @@ def results_from(hazards: DataFrame, risks: DataFrame) -> DataFrame:
         F.col("adjusted_LL").alias("Lower_Limit"), F.col("adjusted_UL").alias("Upper_Limit"),
         rank[F.col("outcome")].alias("rank"), F.lit(2).alias("Rank_overall"),
     )
-    return r.unionByName(h)
+    statistics = (("Relative risk", 0, 1), ("Risk reduction", 5, 1), ("Hazard ratio", 0, 2))
+    rows = [
+        F.struct(F.lit(outcome).alias("Outcome"), F.lit(name).alias("Statistic"), F.lit(place + after).alias("rank"), F.lit(overall).alias("Rank_overall"))
+        for outcome, place in RANK.items() for name, after, overall in statistics
+    ]
+    found = r.unionByName(h).drop("rank", "Rank_overall")
+    every = hazards.sparkSession.range(1).select(F.inline(F.array(*rows)))
+    return every.join(found, ["Outcome", "Statistic"], "left").select(r.columns)
 
 
 def results_table(spark: SparkSession, tables_dir: str, group: str = "all") -> DataFrame:
@@ -767,30 +818,38 @@ def study_results_by_subgroup(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.orderBy("subgroup_rank", "Rank_overall", "rank")
 
 
-TABLE_ONE_VARIABLES = ("age", "female", "risk_factor_any", "last_bmi", "vaccination_count", "visits_before")
+def described(eligible: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Person-trials with race groups as 0/1 columns, and the names of all covariates to report."""
+    races = {"race_" + level.lower().replace(" ", "_"): (F.col("race") == level).cast("int") for level in RACE_LEVELS}
+    names = ["age", "female", *races, "sdoh2_by_preferred_county", "last_bmi", "vaccination_count"]
+    names += ["visits_before", "hosp_before", "ed_before", "cci_score", "risk_factor_any"]
+    names += role_columns(eligible, prefixes=["risk_factor_", "cci_"], exclude=names + [f"{v}_bin" for v in BIN_VARIABLES])
+    names += [f"last_{lab.lower()}" for lab in spec.LAB_NAMES]
+    return eligible.withColumns(races), names
 
 
 def table_one(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Covariates per arm over eligible person-trials: counts and proportions for binary
     variables, means and SDs for the others."""
     eligible, _ = eligibility(StudyContext(spark, tables_dir))
-    return reports.table_one(eligible, TABLE_ONE_VARIABLES)
+    return reports.table_one(*described(eligible))
 
 
 def baseline_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Table one before and after matching side by side, with standardised mean differences."""
     _, eligible, _, matched, _ = _study_frames(spark, tables_dir)
+    eligible, names = described(eligible)
     after_rows = matched.select("person_id", "trial").join(eligible, ["person_id", "trial"])
-    pre = reports.table_one(eligible, TABLE_ONE_VARIABLES)
-    post = reports.table_one(after_rows, TABLE_ONE_VARIABLES)
-    smd_pre = reports.smd(reports.long_values(eligible, TABLE_ONE_VARIABLES)).withColumnRenamed("smd", "prematched_smd")
-    smd_post = reports.smd(reports.long_values(after_rows, TABLE_ONE_VARIABLES)).withColumnRenamed("smd", "matched_smd")
+    pre = reports.table_one(eligible, names)
+    post = reports.table_one(after_rows, names)
+    smd_pre = reports.smd(reports.long_values(eligible, names)).withColumnRenamed("smd", "prematched_smd")
+    smd_post = reports.smd(reports.long_values(after_rows, names)).withColumnRenamed("smd", "matched_smd")
     keys = ["variable", "arm", "kind"]
     joined = pre.select(*keys, *[F.col(c).alias(f"pre_{c}") for c in ("n", "count", "proportion", "mean", "sd")]).join(
         post.select(*keys, *[F.col(c).alias(f"post_{c}") for c in ("n", "count", "proportion", "mean", "sd")]), keys, "inner"
     )
     out = joined.join(smd_pre, "variable", "left").join(smd_post, "variable", "left")
-    order = F.create_map(*[x for i, v in enumerate(TABLE_ONE_VARIABLES) for x in (F.lit(v), F.lit(i + 1))])
+    order = F.create_map(*[x for i, v in enumerate(names) for x in (F.lit(v), F.lit(i + 1))])
     return out.withColumn("rank", order[F.col("variable")]).orderBy("rank", "arm")
 
 
