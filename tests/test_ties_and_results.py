@@ -61,3 +61,24 @@ def test_results_have_fifteen_rows_without_a_fit(spark):
     rows = study_jobs.results_from(hazards, risks).orderBy("Rank_overall", "rank").collect()
     assert [r["rank"] for r in rows] == [*range(1, 11), *range(1, 6)]
     assert {(r.Outcome, r.Statistic, r.Estimate) for r in rows if r.Estimate is not None} == {("death", "Hazard ratio", 0.5)}
+
+
+def test_every_outcome_gets_estimates_from_its_own_pairs(spark):
+    # made-up pairs: the untreated member has its event more often; the post-acute outcome has other pairs
+    def rows(analysis, pairs, horizon):
+        return [
+            (100 * analysis + 2 * i + arm, 1, f"{i}", arm, analysis, 1 + (3 * i + arm) % horizon, int(i % (4 if arm else 2) == 0), f"{i}-{arm}")
+            for i in range(pairs) for arm in (0, 1)
+        ]
+
+    schema = "person_id long, trial int, subclass string, treatment int, analysis int, time int, status int, _row string"
+    post_acute = spark.createDataFrame(rows(5, 24, 180), schema)
+    records = spark.createDataFrame([r for a in (1, 2, 3, 4) for r in rows(a, 40, 14)], schema).unionByName(post_acute)
+    curves = study_jobs.bootstrap_curves(records, n_boot=4).cache()
+    results = study_jobs.results_from(study_jobs.hazard_table(records), study_jobs.contrasts_from_curves(curves)).collect()
+    assert len(results) == 15 and all(r.Estimate is not None for r in results)
+    assert all(r.Estimate < 1 for r in results if r.Statistic != "Risk reduction")
+    alone = study_jobs.bootstrap_curves(post_acute, n_boot=4)
+    last = (F.col("outcome") == "long_covid") & (F.col("timeline") == 180)
+    together, apart = ({r.bootstrap: r.treatment for r in c.where(last).collect()} for c in (curves, alone))
+    assert len(apart) == 5 and together == pytest.approx(apart)
