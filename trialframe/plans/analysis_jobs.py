@@ -18,7 +18,8 @@ from trialframe.plans.persist import persist_result
 from trialframe.plans.sql_parts import COHORT, DRUG_DAYS
 
 
-def _age_band():
+def age_band():
+    """Age at index as one of three bands; a missing age counts as the oldest."""
     age = F.col("age_at_index")
     return F.when(age < 50, "<50").when(age < 65, "50-64").otherwise(">=65")
 
@@ -37,7 +38,7 @@ def cell_records(ctx: StudyContext) -> DataFrame:
         .select(
             "person_id", "data_partner_id", "age_at_index", "gender_concept_name",
             F.coalesce("treatment", F.lit(0)).cast("int").alias("treatment"),
-            _age_band().alias("age_band"), _sex_group().alias("sex_group"),
+            age_band().alias("age_band"), _sex_group().alias("sex_group"),
         )
     )
     return propensity.cell_scores(records, ["age_band", "sex_group"]).persist(StorageLevel.MEMORY_AND_DISK)
