@@ -135,8 +135,10 @@ def daily_lab_value(stats: DataFrame, specs=spec.LABS) -> DataFrame:
 
 
 def lab_category(lab: Column, value: Column, sex: Column) -> Column:
-    """'normal', 'low' or 'high' against the lab's normal range; NULL when missing."""
-    expr = F.when(value.isNull(), F.lit(None).cast("string"))
+    """'normal', 'low' or 'high' against the lab's normal range; NULL when missing. Zero is a
+    value only for CRP and ALT. A1c is low under 5.7 and never high."""
+    missing = value.isNull() | ((value == 0) & ~lab.isin("CRP", "ALT"))
+    expr = F.when(missing, F.lit(None).cast("string"))
     for s in spec.LABS:
         if s.name == "HEMOGLOBIN":
             (ml, mh), (fl, fh) = spec.HEMOGLOBIN_RANGES["MALE"], spec.HEMOGLOBIN_RANGES["FEMALE"]
@@ -144,6 +146,8 @@ def lab_category(lab: Column, value: Column, sex: Column) -> Column:
             high = F.when(sex == "MALE", F.lit(mh)).otherwise(F.lit(fh))
         elif s.name == "PLT":
             low, high = F.lit(150000.0), F.lit(s.high)
+        elif s.name == "DIABETES_A1C":
+            low, high = F.lit(5.7), F.lit(float("inf"))
         else:
             low = F.lit(s.low) if s.low is not None else F.lit(float("-inf"))
             high = F.lit(s.high) if s.high is not None else F.lit(float("inf"))

@@ -207,7 +207,14 @@ def panel(ctx: StudyContext) -> DataFrame:
         .join(outcomes, ["person_id", "trial"], "left")
         .join(hd, ["person_id", "trial"], "left")
     )
-    return out.withColumns({
+    categories = {
+        f"{lab.lower()}_category": labs.lab_category(F.lit(lab), F.col(f"last_{lab.lower()}"), F.col("sex")) for lab in spec.LAB_NAMES
+    }
+    dummies = {
+        f"{lab}_{level}": F.coalesce((F.col(f"{lab}_category") == level).cast("int"), F.lit(0))
+        for lab, levels in (("alt", ("low", "normal", "high")), ("egfr", ("low", "normal")), ("creatinine", ("normal",))) for level in levels
+    }
+    return out.withColumns(categories).withColumns(dummies).withColumns({
         "age": F.floor(F.datediff("date", "date_of_birth") / 365.25).cast("int"),
         "bmi_class": bmi_category(F.col("last_bmi")),
         "egfr_exclusion": F.when((F.col("last_egfr") >= 0) & (F.col("last_egfr") < 30), 1).otherwise(0),
