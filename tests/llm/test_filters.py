@@ -77,6 +77,21 @@ def test_repeated_passages_go_and_short_lines_stay(texts):
     assert rows[4].text == "new\nlast" and [r.kept_doc_id for r in rows[4].removed] == [3, 3]
 
 
+def test_a_passage_that_begins_and_ends_within_lines_goes(texts):
+    passage = " ".join(f"Sentence {i} has exactly six words." for i in range(9))
+    docs = texts([(1, f"One start. {passage} One end."), (2, f"Other start. {passage} Other end.\nlast"), (3, f"Third. {passage}\nlast")])
+    rows = {r.doc_id: r for r in repeated_lines.remove_repeats(docs).collect()}
+    assert rows[1].removed == [] and rows[2].text == "Other start. Other end.\nlast" and rows[3].text == "Third. \nlast"
+    assert {r.kept_doc_id for r in rows[2].removed} == {1}
+
+
+def test_short_repeats_side_by_side_are_no_passage(texts):
+    parts = [" ".join(f"{name}{i}" for i in range(30)) + "." for name in "abc"]
+    docs = texts([(1, f"{parts[0]}\nx\n{parts[1]}"), (2, f"{parts[0]}\n{parts[1]}"), (3, " ".join([parts[2]] * 6))])
+    rows = {r.doc_id: r for r in repeated_lines.remove_repeats(docs).collect()}
+    assert rows[2].removed == [] and rows[3].text == " ".join([parts[2]] * 2) + " "
+
+
 def test_classifiers_separate_held_out_texts(spark, texts):
     # made-up texts: every fourth is shouted and repeats itself, every third insults its reader
     words = "the river runs slowly past old mills and green fields where people walk".split()

@@ -1,77 +1,110 @@
-"""Removes lines that repeat across a corpus, and keeps their first occurrence.
-
-Each line is normalised (case and white space) and hashed. Digests are grouped over the whole
-corpus; the occurrence that comes first by document and place stays. Later ones are removed
-where repeated lines that follow each other hold at least ``MIN_WORDS`` words together, so
-short lines that many documents have, such as licence notes or headings, stay in place.
+"""Removes passages that repeat across a corpus, and keeps their first occurrence.
+
+Texts are cut into clauses at line ends and after punctuation marks, and each clause is
+normalised (case and white space) and hashed. A passage is a shortest run of clauses with at
+least ``MIN_WORDS`` words. One begins and one ends at every clause, so longer repeats are covered
+from end to end. Passages are grouped over the whole corpus, and the occurrence that comes
+first by document and place stays. Shorter repeats, such as licence notes or headings, stay in
+place, and so does the part of a clause with which a repeat begins or ends.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.llm.workspace import settled
 from trialframe.session import ship_package
 
 MIN_WORDS = 50
+#: What lies between two clauses.
+BREAK = re.compile(r"\n|(?<=[.!?,;:])\s")
 
 
-def lines(text: str) -> list[tuple[int, int, int, bytes]]:
-    """(start, end, words, digest) of each line with words; offsets in code points."""
+def clauses(text: str) -> list[tuple[int, int, int, bytes]]:
+    """(start, end, words, digest) of each clause with words; offsets in code points."""
     found, at = [], 0
-    for line in text.split("\n"):
-        if words := line.lower().split():
-            found.append((at, at + len(line), len(words), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()))
-        at += len(line) + 1
+    for start, end in [*(b.span() for b in BREAK.finditer(text)), (len(text), len(text))]:
+        if words := text[at:start].lower().split():
+            found.append((at, start, len(words), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()))
+        at = end
     return found
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Rows (doc_id, start, end, kept_doc_id, kept_start): lines to remove, with their offsets in the
-    original text and the occurrence that is kept. NULL and empty texts have none."""
+def passages(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
+    """(start, end, digest) of the shortest runs of clauses with ``min_words`` words from each clause
+    on and up to each clause, in order."""
+    units = clauses(text)
+    before = [0, *accumulate(words for _, _, words, _ in units)]
+    onwards = {(i, bisect_left(before, before[i] + min_words)) for i in range(len(units))}
+    up_to = {(bisect_right(before, before[i] - min_words) - 1, i) for i in range(1, len(before))}
+    runs = sorted((i, j) for i, j in onwards | up_to if 0 <= i < j <= len(units))
+    digests = [digest for *_, digest in units]
+    return [(units[i][0], units[j - 1][1], hashlib.blake2b(b"".join(digests[i:j]), digest_size=16).digest()) for i, j in runs]
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Rows (doc_id, start, end, kept_doc_id): passages to remove, which may overlap, with their offsets
+    in the original text and the document whose occurrence is kept. NULL and empty texts have none."""
     ship_package(docs.sparkSession)
 
-    def units(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("words", pa.int64()), ("digest", pa.binary())]))
+    def runs(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in texts:
-            yield pa.array([[dict(zip(("start", "end", "words", "digest"), u)) for u in lines(t.as_py() or "")] for t in array], kind)
-
-    found = F.arrow_udf(units, "array<struct<start: long, end: long, words: long, digest: binary>>")(F.col("text"))
-    every = settled(docs.select("doc_id", F.posexplode(found).alias("place", "u")).select("doc_id", "place", "u.*"), "lines")
-    first = every.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    first = settled(first.select("digest", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.start").alias("kept_start")), "repeated-lines")
-    again = every.join(first, "digest").where("doc_id <> kept_doc_id or start <> kept_start").drop("digest")
-    run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
-    total = F.sum("words").over(Window.partitionBy("doc_id", "run"))
-    return again.withColumn("run", run).withColumn("total", total).where(F.col("total") >= min_words).select(
-        "doc_id", "start", "end", "kept_doc_id", "kept_start"
-    )
+            found = [passages(text or "", min_words) for text in array.to_pylist()]
+            starts, ends, digests = zip(*(p for ps in found for p in ps)) if any(found) else ((), (), ())
+            fields = [pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(digests, pa.binary())]
+            offsets = pa.array([0, *accumulate(map(len, found))], pa.int32())
+            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["start", "end", "digest"]))
+
+    found = F.arrow_udf(runs, "array<struct<start: long, end: long, digest: binary>>")(F.col("text"))
+    every = settled(docs.select("doc_id", F.explode(found).alias("p")).select("doc_id", "p.*"), "passages")
+    first = every.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = settled(first.select("digest", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.end").alias("kept_end")), "repeated-passages")
+    # what overlaps the kept occurrence is part of it
+    again = every.join(first, "digest").where("doc_id <> kept_doc_id or start >= kept_end")
+    return again.select("doc_id", "start", "end", "kept_doc_id")
+
+
+def cut(text: str, repeats: list[dict]) -> tuple[str, list[dict]]:
+    """``text`` without the clauses that ``repeats`` cover, and (start, end, kept_doc_id) of each of those."""
+    repeats = sorted(repeats, key=lambda r: r["start"], reverse=True)
+    kept, removed, at, reach = [], [], 0, {"end": 0}
+    for start, end, *_ in clauses(text):
+        while repeats and repeats[-1]["start"] <= start:
+            reach = max(reach, repeats.pop(), key=lambda r: r["end"])
+        if reach["end"] >= end:
+            kept.append(text[at:start])
+            removed.append({"start": start, "end": end, "kept_doc_id": reach["kept_doc_id"]})
+            # the break goes too, but a line that keeps its beginning keeps its end
+            begun = next((part[-1] for part in reversed(kept) if part), "\n") != "\n"
+            at = end if begun and text[end:end + 1] == "\n" else end + 1
+    return "".join([*kept, text[at:]]), removed
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """All documents; ``text`` lacks the repeated lines, and ``removed`` lists them in order as
+    """All documents; ``text`` lacks the repeated passages, and ``removed`` lists their clauses in order as
     (start, end, kept_doc_id), with offsets in the original text. Unchanged documents have an empty list."""
-    cuts = repeated_runs(docs, min_words).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "kept_doc_id"))).alias("removed")
+    repeats = repeated_passages(docs, min_words).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "end", "kept_doc_id")).alias("_repeats")
     )
-
-    def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, removed in columns:
-            out = []
-            for text, spans in zip(texts.to_pylist(), removed.to_pylist()):
-                at, kept = 0, []
-                for span in spans or []:
-                    kept.append(text[at:span["start"]])
-                    at = span["end"] + 1  # with its line end
-                out.append("".join([*kept, text[at:]]) if spans else text)
-            yield pa.array(out, pa.string())
-
-    joined = docs.drop("removed").join(cuts, "doc_id", "left")
-    cleaned = F.arrow_udf(cut, "string")(F.col("text"), F.col("removed"))
-    none = F.expr("cast(array() as array<struct<start: long, end: long, kept_doc_id: long>>)")
-    return joined.withColumn("text", cleaned).withColumn("removed", F.coalesce("removed", none))
+    spans = "array<struct<start: long, end: long, kept_doc_id: long>>"
+    kind = pa.struct([
+        ("text", pa.string()),
+        ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kept_doc_id", pa.int64())]))),
+    ])
+
+    def cleaned(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, found in columns:
+            pairs = zip(texts.to_pylist(), found.to_pylist())
+            yield pa.array([dict(zip(("text", "removed"), cut(t, r) if r else (t, []))) for t, r in pairs], kind)
+
+    joined = docs.drop("removed").join(repeats, "doc_id", "left")
+    joined = joined.withColumn("_cut", F.arrow_udf(cleaned, f"struct<text: string, removed: {spans}>")(F.col("text"), F.col("_repeats")))
+    return joined.withColumns({"text": F.col("_cut.text"), "removed": F.col("_cut.removed")}).drop("_cut", "_repeats")
