@@ -85,6 +85,14 @@ def test_a_passage_that_begins_and_ends_within_lines_goes(texts):
     assert {r.kept_doc_id for r in rows[2].removed} == {1}
 
 
+@pytest.mark.parametrize("clause", ["今天天气很好我们去公园散步吧，", "วันนี้อากาศดีมากเราไปเดินเล่นกัน "])
+def test_passages_without_spaces_between_words_go(texts, clause):
+    passage = "".join(f"{i}{clause}" for i in range(6))
+    docs = texts([(1, f"one\n{passage}\nend"), (2, f"two\n{passage}\nfin"), (3, f"three\n{clause}"), (4, f"four\n{clause}")])
+    rows = {r.doc_id: r for r in repeated_lines.remove_repeats(docs).collect()}
+    assert rows[2].text.split() == ["two", "fin"] and not rows[1].removed and not rows[4].removed
+
+
 def test_short_repeats_side_by_side_are_no_passage(texts):
     parts = [" ".join(f"{name}{i}" for i in range(30)) + "." for name in "abc"]
     docs = texts([(1, f"{parts[0]}\nx\n{parts[1]}"), (2, f"{parts[0]}\n{parts[1]}"), (3, " ".join([parts[2]] * 6))])

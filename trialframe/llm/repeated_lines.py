@@ -2,10 +2,11 @@
 
 Texts are cut into clauses at line ends and after punctuation marks, and each clause is
 normalised (case and white space) and hashed. A passage is a shortest run of clauses with at
-least ``MIN_WORDS`` words. One begins and one ends at every clause, so longer repeats are covered
-from end to end. Passages are grouped over the whole corpus, and the occurrence that comes
-first by document and place stays. Shorter repeats, such as licence notes or headings, stay in
-place, and so does the part of a clause with which a repeat begins or ends.
+least ``MIN_WORDS`` words; each character of a script without spaces counts as a word. One
+begins and one ends at every clause, so longer repeats are covered from end to end. Passages
+are grouped over the whole corpus, and the occurrence that comes first by document and place
+stays. Shorter repeats, such as licence notes or headings, stay in place, and so does the part
+of a clause with which a repeat begins or ends.
 """
 
 from __future__ import annotations
@@ -24,8 +25,17 @@ from trialframe.llm.workspace import settled
 from trialframe.session import ship_package
 
 MIN_WORDS = 50
-#: What lies between two clauses.
-BREAK = re.compile(r"\n|(?<=[.!?,;:])\s")
+#: Letters written without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_UNSPACED = re.compile(f"[{UNSPACED}]")
+#: What lies between two clauses; it may be empty.
+BREAK = re.compile(rf"\n|(?<=[.!?,;:{UNSPACED}])\s|(?<=[。！？、，；：])")
+
+
+def count_words(words: list[str]) -> int:
+    """Number of words, with each character of a script without spaces as one."""
+    joined = " ".join(words)
+    return len(words) if joined.isascii() else len(_UNSPACED.sub(" x ", joined).split())
 
 
 def clauses(text: str) -> list[tuple[int, int, int, bytes]]:
@@ -33,7 +43,7 @@ def clauses(text: str) -> list[tuple[int, int, int, bytes]]:
     found, at = [], 0
     for start, end in [*(b.span() for b in BREAK.finditer(text)), (len(text), len(text))]:
         if words := text[at:start].lower().split():
-            found.append((at, start, len(words), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()))
+            found.append((at, start, count_words(words), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()))
         at = end
     return found
 
@@ -84,7 +94,7 @@ def cut(text: str, repeats: list[dict]) -> tuple[str, list[dict]]:
             removed.append({"start": start, "end": end, "kept_doc_id": reach["kept_doc_id"]})
             # the break goes too, but a line that keeps its beginning keeps its end
             begun = next((part[-1] for part in reversed(kept) if part), "\n") != "\n"
-            at = end if begun and text[end:end + 1] == "\n" else end + 1
+            at = end + (text[end:end + 1].isspace() and not (begun and text[end] == "\n"))
     return "".join([*kept, text[at:]]), removed
 
 
