@@ -62,6 +62,18 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark, texts):
     assert sorted(r.doc_id for r in decontamination.remove_leaks(docs, benchmark).collect()) == [3, 4, 5, 6]
 
 
+def test_benchmark_names_are_found_at_sentence_starts_and_in_other_case(spark, texts):
+    apples = "Anna has 5 apples. Anna buys 3 more. How many apples has Anna?"
+    nouns = "Der Hund und die Katze sehen im Garten den Vogel und das Haus mit dem Baum"
+    benchmark = spark.createDataFrame([(1, apples), (2, nouns), (3, nouns.lower().replace("hund", "esel"))], "item_id long, text string")
+    docs = texts([
+        (1, apples.replace("Anna", "Berta").replace("5", "8")), (2, "before " + apples.lower()), (3, nouns.lower()),
+        (4, "Once more. " + nouns.replace("Hund", "Esel")), (5, "We met Der and Anna. " + nouns + " and " + apples),
+    ])
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert {(1, 1), (2, 1), (3, 2), (4, 2), (4, 3), (5, 1), (5, 2)} <= found
+
+
 def test_repeated_passages_go_and_short_lines_stay(texts):
     passage = " ".join(f"word{i}" for i in range(60))
     half = passage.split("word30")

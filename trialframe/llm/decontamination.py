@@ -1,8 +1,10 @@
 """Finds and removes documents that hold benchmark items, also with other numbers or names.
 
-Texts become templates: numbers, the units that follow them and names inside a sentence turn
-into typed placeholders; other words are lower-cased and punctuation is dropped. All five-word
-template windows of the documents are hash-joined with those of the benchmark. Matches of one
+Texts become templates: numbers, the units that follow them and names turn into typed
+placeholders; other words are lower-cased and punctuation is dropped. Names are words with a
+capital inside a sentence, and the same words where they begin one. All five-word template
+windows of the documents are hash-joined with those of the benchmark. Windows with names also
+take part with the names as plain words, so that copies in other case are found. Matches of one
 item that keep their distance in the document belong together. They count as a leak when they
 cover at least 0.8 of the item's windows and the slots agree: wherever the item repeats a
 value, the document repeats the value that stands for it.
@@ -25,17 +27,38 @@ UNITS = (
     "mm cm m km in ft yd mi mg g kg lb oz ml l s sec min h hr hours minutes seconds days weeks months years "
     "meters metres miles dollars euros percent usd eur gbp"
 ).split()
-#: Marks in a canonical text: before a number, a name, a unit; and a point within a number.
-NUMBER, NAME, UNIT, POINT = "\x01", "\x02", "\x03", "\x04"
+#: Marks in a canonical text: before a number, a name, a unit; a point within a number; and,
+#: until names are known, before a capital that may only begin a sentence.
+NUMBER, NAME, UNIT, POINT, CAPITAL = "\x01", "\x02", "\x03", "\x04", "\x05"
+
+
+def _names_at_starts(text: Column) -> Column:
+    """Marks words after CAPITAL as names where the text has them as names elsewhere."""
+    words = F.split(text, " ")
+
+    def marked(mark: str) -> Column:
+        return F.transform(F.filter(words, lambda w: w.startswith(mark)), lambda w: F.substring(w, 2, 1_000_000))
+
+    def resolved(known: Column) -> Column:
+        return F.array_join(F.transform(words, lambda w: F.when(
+            w.startswith(CAPITAL) & F.array_contains(known, F.translate(w, CAPITAL, "")), F.translate(w, CAPITAL, NAME)
+        ).otherwise(w)), " ")
+
+    # a lambda's argument, so that the names are looked up once a text
+    known = F.array(F.array_intersect(marked(NAME), marked(CAPITAL)))
+    named = F.transform(known, lambda k: F.when(F.size(k) > 0, resolved(k)).otherwise(text))[0]
+    return F.translate(F.when(text.contains(NAME) & text.contains(CAPITAL), named).otherwise(text), CAPITAL, "")
 
 
 def canonical(text: Column) -> Column:
     """Words joined by blanks, with a mark before each value that a template leaves open."""
     has_digits = text.rlike("[0-9]")
-    text = F.translate(text, NUMBER + NAME + UNIT + POINT, "    ")
+    text = F.translate(text, NUMBER + NAME + UNIT + POINT + CAPITAL, "     ")
     text = F.when(has_digits, F.regexp_replace(text, "(?<=[0-9])[.,:/](?=[0-9])", POINT)).otherwise(text)
-    text = F.regexp_replace(text, r"(?<=[\p{L},] )(?=\p{Lu}\p{Ll})", NAME)
-    text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\x01-\x04]+", " "))
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(?<![0-9] )(?=\p{Lu}\p{Ll})", CAPITAL)
+    text = F.regexp_replace(text, rf"(?<=[\p{{L}},] ){CAPITAL}", NAME)
+    text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\x01-\x05]+", " "))
+    text = _names_at_starts(text)
     marked = F.regexp_replace(text, rf"(?<=[0-9] )(?=(?:{'|'.join(UNITS)})(?: |$))", UNIT)
     marked = F.regexp_replace(marked, r"(?<![^ ])(?=[0-9][0-9\x04]*(?: |$))", NUMBER)
     return F.when(has_digits, marked).otherwise(text)
@@ -43,32 +66,41 @@ def canonical(text: Column) -> Column:
 
 def template_windows(table: DataFrame, key: str, window: int = WINDOW) -> DataFrame:
     """Rows (key, n_windows, place, template, slots): the hash of every template window and the
-    values in its slots. A text with fewer words has one shorter window, a text without words none."""
+    values in its slots; windows with names have a second row, where names are plain words. A text
+    with fewer words has one shorter window, a text without words none."""
     texts = table.select(key, canonical(F.coalesce("text", F.lit(""))).alias("valued"))
-    bare = F.regexp_replace("valued", r"([\x01-\x03])[^ ]*", "$1")
-    has_slots = F.col("valued").rlike(r"[\x01-\x03]")
+    has_slots, has_names = F.col("valued").rlike(r"[\x01-\x03]"), F.col("valued").contains(NAME)
+
+    def bare(valued: Column) -> Column:
+        return F.split(F.regexp_replace(valued, r"([\x01-\x03])[^ ]*", "$1"), " ")
+
+    unnamed = F.translate("valued", NAME, "")
     words = texts.select(
-        key, F.split(F.when(has_slots, bare).otherwise(F.col("valued")), " ").alias("words"),
+        key, F.when(has_slots, bare(F.col("valued"))).otherwise(F.split("valued", " ")).alias("words"),
         F.when(has_slots, F.split("valued", " ")).alias("values"),
+        F.when(has_names, bare(unnamed)).alias("plain_words"), F.when(has_names, F.split(unnamed, " ")).alias("plain_values"),
     )
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - window + 1))
     no_slots = F.lit(None).cast("array<string>")
 
-    def hashed(i: Column) -> Column:
-        return F.xxhash64(F.slice("words", i, window)).alias("template")
-
-    def slots(i: Column) -> Column:
-        return F.filter(F.slice("values", i, window), lambda w: F.substring(w, 1, 1).isin(NUMBER, NAME, UNIT))
+    def placed_window(i: Column, words: str, values: str | None) -> Column:
+        slots = no_slots if values is None else F.filter(
+            F.slice(values, i, window), lambda w: F.substring(w, 1, 1).isin(NUMBER, NAME, UNIT)
+        )
+        return F.struct(i.alias("place"), F.xxhash64(F.slice(words, i, window)).alias("template"), slots.alias("slots"))
 
+    templates = F.transform(starts, lambda i: placed_window(i, "words", "values"))
+    with_names = F.filter(starts, lambda i: F.array_contains(F.slice("words", i, window), NAME))
     windows = (
         F.when(F.col("words")[0] == "", None)
-        .when(F.col("values").isNull(), F.transform(starts, lambda i: F.struct(hashed(i), no_slots.alias("slots"))))
-        .otherwise(F.transform(starts, lambda i: F.struct(hashed(i), slots(i).alias("slots"))))
+        .when(F.col("values").isNull(), F.transform(starts, lambda i: placed_window(i, "words", None)))
+        .when(F.col("plain_words").isNull(), templates)
+        .otherwise(F.concat(templates, F.transform(with_names, lambda i: placed_window(i, "plain_words", "plain_values"))))
     )
     # the plain explode would first compute all windows once more, to see whether there are any
-    placed = words.select(key, F.size("words").alias("n_words"), F.posexplode_outer(windows).alias("place", "w"))
+    placed = words.select(key, F.size("words").alias("n_words"), F.explode_outer(windows).alias("w"))
     n_windows = F.greatest(F.lit(1), F.col("n_words") - window + 1).alias("n_windows")
-    return placed.where("place is not null").select(key, n_windows, "place", "w.template", "w.slots")
+    return placed.where("w is not null").select(key, n_windows, (F.col("w.place") - 1).alias("place"), "w.template", "w.slots")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
