@@ -48,6 +48,13 @@ def test_redaction_hides_base_spans_and_secrets_only(texts, selector):
     assert rows[2].text == "Version 12.5 of 2024-01-02." and rows[3].text is None and rows[3].spans == "x"
 
 
+def test_long_secrets_are_redacted_to_their_end(texts, selector):
+    # made-up secrets
+    long = "9f8E7d6c5B4a3f2e1dQz" * 40
+    rows = {r.doc_id: r.text for r in personal_data.redact(texts([(1, f"the {long} end"), (2, f"the password={long} end")]), selector).collect()}
+    assert rows == {1: "the [TOKEN] end", 2: "the [ASSIGNMENT] end"}
+
+
 def test_benchmark_items_are_found_with_other_numbers_and_names(spark, texts):
     item = "a train with Anna leaves at 12.5 km from town and Anna waits 30 minutes for the next train home"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")

@@ -33,8 +33,8 @@ PATTERNS = {
 }
 #: Generators of candidates, in order of preference where they overlap.
 GENERATORS = {
-    "assignment": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api_?key)\x20?[=:]\x20?[\"']?[^\s\"']{4,200}",
-    "token": r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]{0,200}[0-9])[A-Za-z0-9_/+=-]{12,200}+(?![A-Za-z0-9_/+=-])",
+    "assignment": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api_?key)\x20?[=:]\x20?[\"']?[^\s\"']{4,}+",
+    "token": r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{12,}+(?![A-Za-z0-9_/+=-])",
     "number": r"(?<![A-Za-z0-9.-])[0-9](?:[\x20.-]?[0-9]){6,30}+(?![A-Za-z0-9-])",
 }
 #: Labelled examples made for training, boosting rounds, and precision wanted of the threshold.
