@@ -69,6 +69,13 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark, texts):
     assert sorted(r.doc_id for r in decontamination.remove_leaks(docs, benchmark).collect()) == [3, 4, 5, 6]
 
 
+@pytest.mark.parametrize("item", ["小明有5个苹果，又买了3个。", "東京の人口は何人ですか"])
+def test_benchmark_items_without_spaces_are_found_in_longer_texts(spark, texts, item):
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = texts([(1, f"今天我们学习数学{item}请回答问题"), (2, "今天我们学习数学请回答问题")])
+    assert [r.doc_id for r in decontamination.benchmark_leaks(docs, benchmark).collect()] == [1]
+
+
 def test_benchmark_names_are_found_at_sentence_starts_and_in_other_case(spark, texts):
     apples = "Anna has 5 apples. Anna buys 3 more. How many apples has Anna?"
     nouns = "Der Hund und die Katze sehen im Garten den Vogel und das Haus mit dem Baum"

@@ -6,8 +6,10 @@ capital inside a sentence, and the same words where they begin one. All five-wor
 windows of the documents are hash-joined with those of the benchmark. Windows with names also
 take part with the names as plain words, so that copies in other case are found. Matches of one
 item that keep their distance in the document belong together. They count as a leak when they
-cover at least 0.8 of the item's windows and the slots agree: wherever the item repeats a
-value, the document repeats the value that stands for it.
+cover at least 0.8 of the value, the document repeats the value that stands for it.
+
+Each character of a script without spaces counts as a word. An item with fewer than five words
+matches only texts that consist of it alone.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ UNITS = (
     "mm cm m km in ft yd mi mg g kg lb oz ml l s sec min h hr hours minutes seconds days weeks months years "
     "meters metres miles dollars euros percent usd eur gbp"
 ).split()
+#: Characters of scripts written without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Marks in a canonical text: before a number, a name, a unit; a point within a number; and,
 #: until names are known, before a capital that may only begin a sentence.
 NUMBER, NAME, UNIT, POINT, CAPITAL = "\x01", "\x02", "\x03", "\x04", "\x05"
@@ -57,6 +61,7 @@ def canonical(text: Column) -> Column:
     text = F.when(has_digits, F.regexp_replace(text, "(?<=[0-9])[.,:/](?=[0-9])", POINT)).otherwise(text)
     text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(?<![0-9] )(?=\p{Lu}\p{Ll})", CAPITAL)
     text = F.regexp_replace(text, rf"(?<=[\p{{L}},] ){CAPITAL}", NAME)
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
     text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\x01-\x05]+", " "))
     text = _names_at_starts(text)
     marked = F.regexp_replace(text, rf"(?<=[0-9] )(?=(?:{'|'.join(UNITS)})(?: |$))", UNIT)
