@@ -55,6 +55,13 @@ def test_long_secrets_are_redacted_to_their_end(texts, selector):
     assert rows == {1: "the [TOKEN] end", 2: "the [ASSIGNMENT] end"}
 
 
+def test_plain_numbers_are_redacted_after_a_hint(texts, selector):
+    # made-up account and passport numbers
+    docs = texts([(1, "My account no. 12345678 is new."), (2, "Her passport number is 123456789."), (3, "We counted the 12345678 stars.")])
+    rows = {r.doc_id: r.text for r in personal_data.redact(docs, selector).collect()}
+    assert "12345678" not in rows[1] and "123456789" not in rows[2] and rows[3] == "We counted the 12345678 stars."
+
+
 def test_benchmark_items_are_found_with_other_numbers_and_names(spark, texts):
     item = "a train with Anna leaves at 12.5 km from town and Anna waits 30 minutes for the next train home"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")

@@ -105,7 +105,9 @@ def features_sql(value: str, before: str) -> str:
         return f"length({value}) - length(regexp_replace({value}, r'{pattern}', ''))"
 
     def says(words: str) -> str:
-        return rf"int(rlike(concat({before}, {value}), r'(?i)(?:^|[^a-z])(?:{words})[a-z_]*[^\p{{L}}\p{{N}}]{{1,4}}[^\s]*$'))"
+        # up to two short words may stand between, as in "account no. 1" or "passport number is 1"
+        gap = r"[^\p{L}\p{N}]{1,4}"
+        return rf"int(rlike(concat({before}, {value}), r'(?i)(?:^|[^a-z])(?:{words})[a-z_]*{gap}(?:\p{{L}}{{1,7}}{gap}){{0,2}}[^\s]*$'))"
 
     changes = f"size(split({value}, r'(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])', -1)) - 1"
     columns = (
@@ -174,7 +176,7 @@ class SpanSelector:
         """Adds the selected candidates of ``text`` as (kind, start, end); of overlapping ones,
         that of the first generator."""
         text = F.coalesce("text", F.lit(""))
-        before = "substring(text, greatest(m.start - 14, 1), least(m.start, 15))"
+        before = "substring(text, greatest(m.start - 31, 1), least(m.start, 32))"
         score = probability_sql(self.model, "x")
         chosen = f"exists(array({features_sql('m.value', before)}), x -> {score} >= {self.threshold!r}D)"
         for kind, pattern in GENERATORS.items():
