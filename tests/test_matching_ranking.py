@@ -136,3 +136,17 @@ def test_continuous_scores_equal_record_greedy(spark):
     expected = brute_force(rows, caliper)
     got = {r.subclass: r.person_id for r in out if r.treatment == 0}
     assert got == expected
+
+
+def test_strata_are_cut_at_gaps_wider_than_the_caliper(spark):
+    rnd = random.Random(6)
+    rows = [(site, round(rnd.uniform(0, 60), 3), arm, 1, 0.1) for site in (1, 2) for arm in (0, 1) for _ in range(400)]
+    df = spark.createDataFrame(rows, "data_partner_id int, score double, arm int, count long, _caliper double")
+    got = {(r.data_partner_id, r.score): r._stretch for r in matching.score_stretches(df, ["data_partner_id"]).collect()}
+    wanted = {}
+    for site in (1, 2):
+        before = begin = None
+        for score in sorted({r[1] for r in rows if r[0] == site}):
+            begin = score if before is None or score - before > 0.1 else begin
+            wanted[site, score], before = begin, score
+    assert got == wanted and len(set(wanted.values())) > 20

@@ -3,11 +3,14 @@
 Greedy matching is sequential, but its choices depend only on scores: all records with
 the same exact-match keys and the same score are interchangeable except for the
 ``person_id`` tie rule, which fixes the order in which they are used. So the greedy pass
-runs on *blocks* (exact keys, score, arm) with their counts, one pandas call per exact
-stratum holding a few rows per distinct score, and the resulting segments
+runs on *blocks* (exact keys, score, arm) with their counts, and the resulting segments
 ("treated ranks a..a+k of block X take control ranks b..b+k of block Y") are joined back
-to the records by their exact rank inside each block. No stratum's records ever travel
-to a single task or the driver.
+to the records by their exact rank inside each block.
+
+Each exact stratum is cut wherever neighbouring scores lie further apart than the caliper,
+since no pair can span such a gap, and each stretch between two gaps is one pandas call. A
+stretch holds up to two rows per distinct score. With a continuous score and no gaps, that is
+nearly every record of the stratum, in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -47,7 +51,7 @@ def _find(parent: list[int], i: int) -> int:
 
 
 def greedy_blocks(blocks: pd.DataFrame, exact: list[str], caliper: float) -> pd.DataFrame:
-    """Greedy matching on score blocks of one exact stratum.
+    """Greedy matching on score blocks of one exact stratum, or of one stretch of it.
 
     ``blocks`` has the exact keys, ``score``, ``arm`` and ``count``. Treated blocks are
     taken in descending score; each treated record takes the nearest unused control
@@ -98,6 +102,34 @@ def greedy_blocks(blocks: pd.DataFrame, exact: list[str], caliper: float) -> pd.
     return pd.DataFrame(out, columns=cols)
 
 
+def score_stretches(blocks: DataFrame, exact: list[str]) -> DataFrame:
+    """Adds ``_stretch``, the lowest score that is reached from a block's own by steps of at most
+    ``_caliper`` within its exact stratum. Blocks without a score or an exact key are left out.
+
+    Blocks are range-partitioned by stratum and score; what lies before each range comes from
+    a table with one row per stratum and range, so that a large stratum is spread over tasks.
+    """
+    n = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        blocks.dropna(subset=[*exact, "score"]).repartitionByRange(n, *exact, "score")
+        .withColumn("_range", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    within = Window.partitionBy(*exact, "_range").orderBy("score")
+    ranges = Window.partitionBy(*exact).orderBy("_range")
+    ends = ranged.groupBy(*exact, "_range").agg(F.max("score").alias("_end"))
+    ends = ends.select(*exact, "_range", F.lag("_end").over(ranges).alias("_end"))
+    before = F.coalesce(F.lag("score").over(within), F.col("_end"))
+    begun = ranged.join(ends, [*exact, "_range"]).withColumn("_before", before).withColumn(
+        "_begin", F.when(F.col("_before").isNull() | (F.col("score") - F.col("_before") > F.col("_caliper")), F.col("score"))
+    )
+    carried = begun.groupBy(*exact, "_range").agg(F.max("_begin").alias("_carried"))
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    carried = carried.select(*exact, "_range", F.max("_carried").over(earlier).alias("_carried"))
+    return begun.join(carried, [*exact, "_range"]).withColumn(
+        "_stretch", F.coalesce(F.max("_begin").over(within), F.col("_carried"))
+    ).drop("_range", "_end", "_before", "_begin", "_carried")
+
+
 def match_nearest(
     records: DataFrame,
     exact: Sequence[str] = ("data_partner_id",),
@@ -126,7 +158,7 @@ def match_nearest(
             return pd.DataFrame(columns=[f.name for f in schema.fields])
         return greedy_blocks(pdf, exact, cal)
 
-    segments = blocks.groupBy(*exact).applyInPandas(plan, schema)
+    segments = score_stretches(blocks, exact).groupBy(*exact, "_stretch").applyInPandas(plan, schema)
     ranked = exact_positions(recs, [key], [*exact, score, treatment])
     t = ranked.filter(F.col(treatment) == 1).alias("t")
     seg = segments.alias("s")
