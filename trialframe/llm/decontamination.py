@@ -54,26 +54,34 @@ def _names_at_starts(text: Column) -> Column:
     return F.translate(F.when(text.contains(NAME) & text.contains(CAPITAL), named).otherwise(text), CAPITAL, "")
 
 
-def canonical(text: Column) -> Column:
-    """Words joined by blanks, with a mark before each value that a template leaves open."""
+def canonical(table: DataFrame, key: str) -> DataFrame:
+    """Rows (key, valued): words joined by blanks, with a mark before each value that a template leaves open.
+
+    Each step is a projection of its own, since steps that use a text more than once would
+    otherwise repeat all steps before them.
+    """
+    text = F.coalesce("text", F.lit(""))
     has_digits = text.rlike("[0-9]")
     text = F.translate(text, NUMBER + NAME + UNIT + POINT + CAPITAL, "     ")
     text = F.when(has_digits, F.regexp_replace(text, "(?<=[0-9])[.,:/](?=[0-9])", POINT)).otherwise(text)
     text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(?<![0-9] )(?=\p{Lu}\p{Ll})", CAPITAL)
     text = F.regexp_replace(text, rf"(?<=[\p{{L}},] ){CAPITAL}", NAME)
-    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
-    text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\x01-\x05]+", " "))
-    text = _names_at_starts(text)
+    texts = table.select(key, has_digits.alias("has_digits"), F.lower(text).alias("valued"))
+
+    text = F.col("valued")
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    texts = texts.withColumn("valued", F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}\x01-\x05]+", " ")))
+    texts = texts.withColumn("valued", _names_at_starts(text))
     marked = F.regexp_replace(text, rf"(?<=[0-9] )(?=(?:{'|'.join(UNITS)})(?: |$))", UNIT)
     marked = F.regexp_replace(marked, r"(?<![^ ])(?=[0-9][0-9\x04]*(?: |$))", NUMBER)
-    return F.when(has_digits, marked).otherwise(text)
+    return texts.select(key, F.when(F.col("has_digits"), marked).otherwise(text).alias("valued"))
 
 
 def template_windows(table: DataFrame, key: str, window: int = WINDOW) -> DataFrame:
     """Rows (key, n_windows, place, template, slots): the hash of every template window and the
     values in its slots; windows with names have a second row, where names are plain words. A text
     with fewer words has one shorter window, a text without words none."""
-    texts = table.select(key, canonical(F.coalesce("text", F.lit(""))).alias("valued"))
+    texts = canonical(table, key)
     has_slots, has_names = F.col("valued").rlike(r"[\x01-\x03]"), F.col("valued").contains(NAME)
 
     def bare(valued: Column) -> Column:
