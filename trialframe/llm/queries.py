@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trialframe.llm import (
     bpe,
+    clustering,
     decontamination,
     labels,
     personal_data,
@@ -17,6 +18,7 @@ from trialframe.llm import (
     simhash,
     sketch,
     toxicity,
+    url_filter,
     web_archive,
 )
 
@@ -121,3 +123,20 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         "near_edited", "near_next",
     )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of each embedding, its distance, and how tight the clusters are."""
+    found = clustering.cluster_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", clusters=40, rounds=5, dimensions=64)
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+#: Parts of the web to take pages from and to leave out.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by rules for its address or by how that is written."""
+    judged = url_filter.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "url_score")
