@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialframe import spec
-from trialframe.sources.tables import CONCEPT_COLUMN, EVENT_DATE
+from trialframe.sources.tables import CODED_EVENTS
 
 
 def current_members(members: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def coded_events(events: DataFrame, table: str, concept_map: DataFrame) -> DataF
     codes = concept_map.filter(F.col("domain") == table).select(
         F.col("concept_id").alias("_cid"), "indicator_prefix"
     ).dropDuplicates()
-    date_col, concept_col = EVENT_DATE[table], CONCEPT_COLUMN[table]
+    date_col, concept_col = CODED_EVENTS[table]
     return (
         events.select("person_id", F.col(date_col).alias("date"), F.col(concept_col).alias("_cid"))
         .filter(F.col("date").isNotNull())

@@ -217,8 +217,9 @@ def cox_efron_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cox model of time to the composite outcome on treatment, Efron ties. Without records
     the one row has n = 0 and converged = false."""
     _, _, fits = _cox(spark, tables_dir)
-    columns = ["coef", "hr", "se", "n", "events", "converged"]
-    return spark.range(1).join(fits.select(*columns), how="left").select(*columns).fillna(0, ["n", "events"]).fillna(False, ["converged"])
+    # the maxima of one fit are its values, and those of no fit are NULL
+    found = fits.agg(*[F.max(c).alias(c) for c in ("coef", "hr", "se", "n", "events", "converged")])
+    return found.fillna(0, ["n", "events"]).fillna(False, ["converged"])
 
 
 def _variances(spark: SparkSession, tables_dir: str, clusters):

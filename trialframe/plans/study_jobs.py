@@ -8,18 +8,18 @@ each stage under a run name so that a stopped run resumes at the first unfinishe
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml.feature import Interaction, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe import __version__, spec
 from trialframe.functions.dates import era_label
 from trialframe.functions.recode import bmi_category, race_group
-from trialframe.operators import labs, matching, propensity, ranking, reports, survival, trials, visits
+from trialframe.operators import labs, matching, ranking, reports, survival, trials, visits
 from trialframe.operators.cohort import fit_for_analysis
 from trialframe.operators.concepts import pivot_flags
 from trialframe.operators.deaths import vaccine_doses
+from trialframe.operators.design import Design
+from trialframe.operators.logistic import fit_penalised
 from trialframe.operators.projection import role_columns
 from trialframe.plans.context import StudyContext
 from trialframe.plans.persist import StageStore, cut_lineage
@@ -390,9 +390,6 @@ def long_covid_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eligible
 
 
-PREDICTORS_BINARY = ("female",)
-
-
 # Race groups entered as predictors (White and Unknown are the reference).
 RACE_LEVELS = (
     "Black or African American", "Asian", "Hispanic or Latino", "Native Hawaiian or Other Pacific Islander",
@@ -400,42 +397,24 @@ RACE_LEVELS = (
 )
 
 
-def predictors(df: DataFrame) -> dict[str, Column]:
-    """The study predictors as 0/1 columns without NULLs. One level of every category is left
-    out, so that no columns add up to 1."""
+def predictors(df: DataFrame) -> Design:
+    """The study predictors. One level of every category is left out, so that no terms add up to 1."""
     risk = role_columns(df, prefixes=["risk_factor_"], exclude=["risk_factor_any"])
-    bmi_levels = ["25_TO_30", "30_TO_40", "40_AND_OVER", "MISSING"]
-    base = {f"bmi_{b.lower()}": (F.col("bmi_class") == b).cast("int") for b in bmi_levels}
-    for col in (f"{variable}_bin" for variable in BIN_VARIABLES):
-        for k in range(2, 8):
-            base[f"{col}_{k}"] = (F.col(col) == k).cast("int")
-    for r in risk:
-        base[r] = F.col(r)
-    base["female"] = F.col("female")
-    for level in RACE_LEVELS:
-        base["race_" + level.lower().replace(" ", "_")] = (F.col("race") == level).cast("int")
-    # lab dummies from the last values as of the trial date; 0 when the lab is missing, which
+    categories = {"bmi": (F.col("bmi_class"), ["25_TO_30", "30_TO_40", "40_AND_OVER", "MISSING"])}
+    categories |= {f"{variable}_bin": (F.col(f"{variable}_bin"), range(2, 8)) for variable in BIN_VARIABLES}
+    categories["race"] = (F.col("race"), RACE_LEVELS)
+    # labs from the last values as of the trial date; no level when the lab is missing, which
     # the eligible rows' eGFR never is
-    for lab, column, cats in (("ALT", "last_alt", ("low", "normal", "high")), ("EGFR", "last_egfr", ("low",)),
-                              ("CREATININE", "last_creatinine", ("normal",))):
-        category = labs.lab_category(F.lit(lab), F.col(column), F.col("sex"))
-        for cat in cats:
-            base[f"{lab.lower()}_{cat}"] = (category == cat).cast("int")
-    return {name: F.coalesce(e, F.lit(0)).cast("double") for name, e in base.items()}
+    for lab, levels in (("ALT", ["low", "normal", "high"]), ("EGFR", ["low"]), ("CREATININE", ["normal"])):
+        categories[lab.lower()] = (labs.lab_category(F.lit(lab), F.col(f"last_{lab.lower()}"), F.col("sex")), levels)
+    return Design({name: F.coalesce(name, F.lit(0)) for name in [*risk, "female"]}, categories)
 
 
 def design_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Day indicators d1..d5 and day-by-predictor interactions over the study predictors."""
-    base = predictors(df)
-    exprs, names = {}, []
-    for d in range(1, 6):
-        day = (F.col("trial") == d).cast("int")
-        exprs[f"d{d}"] = day.cast("double")
-        names.append(f"d{d}")
-        for name, e in base.items():
-            exprs[f"d{d}_{name}"] = day * e
-            names.append(f"d{d}_{name}")
-    return df.withColumns(exprs), names
+    """Day indicators d1..d5 and day-by-predictor interactions over the study predictors, as columns."""
+    terms = {"": F.lit(1.0)} | {f"_{name}": e for name, e in predictors(df).columns().items()}
+    wide = {f"d{d}{name}": (F.col("trial") == d).cast("double") * e for d in range(1, 6) for name, e in terms.items()}
+    return df.withColumns(wide), list(wide)
 
 
 def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,20 +424,18 @@ def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return designed.select("person_id", "trial", "treatment", *names)
 
 
-def scores(ctx: StudyContext, eligible: DataFrame, tol: float = 1e-6) -> DataFrame:
-    """Pooled model without intercept, at most 1,000 iterations, Spark's default tolerance.
-    Its terms are those of ``design_columns``, multiplied as vectors: hundreds of separate
-    columns would be too many for generated code."""
-    days = {f"_day_{d}": (F.col("trial") == d).cast("double") for d in range(1, 6)}
-    base = {f"_x_{name}": e for name, e in predictors(eligible).items()}
-    rows = eligible.withColumns(days | base)
-    rows = VectorAssembler(inputCols=list(days), outputCol="_days").transform(rows)
-    rows = VectorAssembler(inputCols=list(base), outputCol="_predictors").transform(rows)
-    rows = Interaction(inputCols=["_days", "_predictors"], outputCol="_by_day").transform(rows)
-    designed = rows.select(*eligible.columns, "_days", "_by_day")
-    scored = propensity.fit_logistic(designed, ["_days", "_by_day"], "treatment", intercept=False, max_iter=1000, tol=tol)
-    keep = [c for c in eligible.columns] + ["propensity", "logit"]
-    return scored.select(*keep).filter(F.col("logit").isNotNull())
+def scores(ctx: StudyContext, eligible: DataFrame) -> DataFrame:
+    """Adds ``propensity`` and ``logit`` from the pooled model of treatment on trial days and
+    day-by-predictor terms. It is penalised, because the terms often separate the arms completely,
+    and no treated person-trial would then find a partner. Without both arms there are no scores."""
+    found = predictors(eligible)
+    design = Design({"day": F.lit(1.0), **found.numbers}, found.categories)
+    fit = fit_penalised(eligible, design, F.col("treatment"), block=F.col("trial"))
+    if fit is None:
+        nothing = F.lit(None).cast("double")
+        return eligible.withColumns({"propensity": nothing, "logit": nothing}).limit(0)
+    scored = eligible.withColumn("logit", fit.logit(design, F.col("trial"))).where(F.col("logit").isNotNull())
+    return scored.withColumn("propensity", 1 / (1 + F.exp(-F.col("logit")))).select(*eligible.columns, "propensity", "logit")
 
 
 def propensity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

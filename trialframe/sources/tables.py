@@ -75,6 +75,20 @@ SCHEMAS: dict[str, list[tuple[str, DataType]]] = {
     ],
 }
 
+# Tables that only some extracts hold; ingest does not ask for them.
+OPTIONAL_SCHEMAS: dict[str, list[tuple[str, DataType]]] = {
+    "device_exposure": [
+        ("device_exposure_id", _L), ("person_id", _L), ("device_exposure_start_date", _D),
+        ("device_exposure_end_date", _D), ("device_concept_id", _L), ("device_concept_name", _S),
+        ("data_partner_id", _I),
+    ],
+    "observation": [
+        ("observation_id", _L), ("person_id", _L), ("observation_date", _D), ("observation_concept_id", _L),
+        ("observation_concept_name", _S), ("data_partner_id", _I),
+    ],
+    "device_observation_codes": [("indicator_prefix", _S), ("domain", _S), ("concept_id", _L), ("concept_name", _S)],
+}
+
 # The date that places each event table's row in time.
 EVENT_DATE = {
     "condition_occurrence": "condition_start_date",
@@ -91,6 +105,11 @@ CONCEPT_COLUMN = {
     "procedure_occurrence": "procedure_concept_id",
     "measurement": "measurement_concept_id",
 }
+# Date and concept column of every table with coded events.
+CODED_EVENTS = {name: (EVENT_DATE[name], concept) for name, concept in CONCEPT_COLUMN.items()} | {
+    "device_exposure": ("device_exposure_start_date", "device_concept_id"),
+    "observation": ("observation_date", "observation_concept_id"),
+}
 
 
 def table_path(root: str, name: str) -> str:
@@ -100,7 +119,7 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table with its declared columns and types."""
     raw = spark.read.parquet(table_path(root, name))
-    return raw.select([F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
+    return raw.select([F.col(c).cast(t).alias(c) for c, t in (SCHEMAS | OPTIONAL_SCHEMAS)[name]])
 
 
 class StudyTables:
@@ -112,7 +131,7 @@ class StudyTables:
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS | OPTIONAL_SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.root, name)
