@@ -114,6 +114,8 @@ def test_bisection_blocks_equal_quadratic_scan(seed):
     blocks = pd.DataFrame(
         [{"data_partner_id": 1, "score": s, "arm": a, "count": c} for (s, a), c in rows.items()]
     )
+    # keys that rise with the score: of equally near controls, the one with the lower score is used first
+    blocks["keys"] = [[s + i / 1000 for i in range(c)] for s, c in zip(blocks["score"], blocks["count"])]
     caliper = 0.03
     seg = matching.greedy_blocks(blocks, ["data_partner_id"], caliper)
     got = sorted(
@@ -138,15 +140,24 @@ def test_continuous_scores_equal_record_greedy(spark):
     assert got == expected
 
 
-def test_strata_are_cut_at_gaps_wider_than_the_caliper(spark):
+def test_equally_near_controls_go_by_key(spark):
+    rnd = random.Random(9)
+    # scores on a grid of halves have equally near controls on both sides
+    rows = [(key, int(rnd.random() < 0.25), rnd.randrange(2000) / 2, rnd.choice([7, 7, 1])) for key in rnd.sample(range(10**6), 1200)]
+    df = spark.createDataFrame(rows, "person_id long, treatment int, logit double, data_partner_id int")
+    found = {r.subclass: r.person_id for r in matching.match_nearest(df, ["data_partner_id"], "logit", caliper_sd=0.02).collect() if r.treatment == 0}
+    import statistics
+
+    assert found == brute_force(rows, 0.02 * statistics.stdev([r[2] for r in rows]))
+
+
+@pytest.mark.parametrize("share,parts", [(0.1, 1000), (0.3, 100)])
+def test_strata_fall_into_parts_that_share_no_pair(spark, share, parts):
     rnd = random.Random(6)
-    rows = [(site, round(rnd.uniform(0, 60), 3), arm, 1, 0.1) for site in (1, 2) for arm in (0, 1) for _ in range(400)]
-    df = spark.createDataFrame(rows, "data_partner_id int, score double, arm int, count long, _caliper double")
-    got = {(r.data_partner_id, r.score): r._stretch for r in matching.score_stretches(df, ["data_partner_id"]).collect()}
-    wanted = {}
-    for site in (1, 2):
-        before = begin = None
-        for score in sorted({r[1] for r in rows if r[0] == site}):
-            begin = score if before is None or score - before > 0.1 else begin
-            wanted[site, score], before = begin, score
-    assert got == wanted and len(set(wanted.values())) > 20
+    rows = [(key, int(rnd.random() < share), rnd.gauss(0, 1), 1) for key in range(3000)]
+    pairs = brute_force(rows, 0.1)
+    df = spark.createDataFrame([(1, s, a, 1 - a, 0.1) for _, a, s, _ in rows], "data_partner_id int, score double, treated long, controls long, _caliper double")
+    part = {r.score: r._part for r in matching.independent_parts(df, ["data_partner_id"], []).collect()}
+    score = {key: s for key, _, s, _ in rows}
+    assert len(part) == 3000 and all(part[score[t]] == part[score[c]] for t, c in pairs.items())
+    assert len(set(part.values())) > parts

@@ -7,10 +7,11 @@ runs on *blocks* (exact keys, score, arm) with their counts, and the resulting s
 ("treated ranks a..a+k of block X take control ranks b..b+k of block Y") are joined back
 to the records by their exact rank inside each block.
 
-Each exact stratum is cut wherever neighbouring scores lie further apart than the caliper,
-since no pair can span such a gap, and each stretch between two gaps is one pandas call. A
-stretch holds up to two rows per distinct score. With a continuous score and no gaps, that is
-nearly every record of the stratum, in one task.
+Each exact stratum is cut into parts that cannot compete for controls: at gaps wider than the
+caliper, and at controls that no treated record can come to use, since it would have to pass by
+them, still free, to reach another. Such controls exist wherever they outnumber the treated nearby,
+so a large stratum falls into many small parts. Neighbouring parts share a pandas call up to
+``TASK_SCORES`` scores. Only a stretch in which treated records outnumber their controls can be larger.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from trialframe.operators.ranking import exact_positions
+from trialframe.operators.ranking import exact_positions, running
+from trialframe.plans.persist import persist_result
 from trialframe.session import ship_package
 
 
@@ -56,7 +58,9 @@ def greedy_blocks(blocks: pd.DataFrame, exact: list[str], caliper: float) -> pd.
     ``blocks`` has the exact keys, ``score``, ``arm`` and ``count``. Treated blocks are
     taken in descending score; each treated record takes the nearest unused control
     within the caliper. Within a block, records are used in ascending key order, which is
-    the tie rule. When two control blocks are equally near, the lower score is used first.
+    the tie rule. When two control blocks are equally near, the smaller next key decides. It is read
+    from ``keys``, the sorted keys of each control block; without that column, such a tie ends
+    the pass with a row whose ``n`` is -1.
 
     Control blocks are kept sorted by score; the nearest unused one is found by bisection
     and two skip-pointer forests (next unused block to the left and to the right), so a
@@ -68,12 +72,14 @@ def greedy_blocks(blocks: pd.DataFrame, exact: list[str], caliper: float) -> pd.
     controls = scored[scored["arm"] == 0].sort_values("score")
     c_scores = controls["score"].astype("float64").to_numpy()
     c_left = controls["count"].astype("int64").tolist()
+    c_keys = controls["keys"].tolist() if "keys" in controls else None
     c_used = [0] * len(c_left)
     n = len(c_left)
     # right[i]: first unused block at or after i (n = none); left[i + 1]: last unused block
     # at or before i (0 = none), both shifted so the sentinels need no special case.
     right = list(range(n + 1))
     left = list(range(n + 1))
+    cols = exact + ["t_score", "c_score", "t_from", "c_from", "n"]
     out = []
     for t_score, t_count in zip(treated["score"].tolist(), treated["count"].astype("int64").tolist()):
         taken = 0
@@ -81,16 +87,19 @@ def greedy_blocks(blocks: pd.DataFrame, exact: list[str], caliper: float) -> pd.
         while taken < t_count:
             r = _find(right, pos)
             l_shift = _find(left, pos)
-            best, best_d = -1, None
+            best, best_d, tied = -1, None, False
             if l_shift > 0:
                 best, best_d = l_shift - 1, t_score - c_scores[l_shift - 1]
             if r < n:
                 d = c_scores[r] - t_score
-                if best_d is None or d < best_d:
+                tied = d == best_d <= caliper
+                if tied and c_keys is None:
+                    return pd.DataFrame([{**keys, "t_score": t_score, "c_score": t_score, "t_from": 0, "c_from": 0, "n": -1}], columns=cols)
+                if best_d is None or d < best_d or tied and c_keys[r][c_used[r]] < c_keys[best][c_used[best]]:
                     best, best_d = r, d
             if best < 0 or not best_d <= caliper:
                 break
-            k = min(t_count - taken, c_left[best])
+            k = 1 if tied else min(t_count - taken, c_left[best])
             out.append({**keys, "t_score": t_score, "c_score": float(c_scores[best]), "t_from": taken, "c_from": c_used[best], "n": k})
             taken += k
             c_used[best] += k
@@ -98,36 +107,51 @@ def greedy_blocks(blocks: pd.DataFrame, exact: list[str], caliper: float) -> pd.
             if c_left[best] == 0:
                 right[best] = best + 1
                 left[best + 1] = best
-    cols = exact + ["t_score", "c_score", "t_from", "c_from", "n"]
     return pd.DataFrame(out, columns=cols)
 
 
-def score_stretches(blocks: DataFrame, exact: list[str]) -> DataFrame:
-    """Adds ``_stretch``, the lowest score that is reached from a block's own by steps of at most
-    ``_caliper`` within its exact stratum. Blocks without a score or an exact key are left out.
+#: Pieces of a caliper's width into which scores are dealt while strata are cut.
+CELLS = 16
+#: Distinct scores from which on the next part of a stratum gets a pandas call of its own.
+TASK_SCORES = 20_000
+
 
-    Blocks are range-partitioned by stratum and score; what lies before each range comes from
-    a table with one row per stratum and range, so that a large stratum is spread over tasks.
+def independent_parts(scores: DataFrame, exact: list[str], kept: list[DataFrame]) -> DataFrame:
+    """Adds ``_part`` to rows (exact keys, score, treated, controls, _caliper), one for each score with its
+    counts: treated records and controls of different parts of a stratum never meet. Parts are named
+    by the number of scores before them.
+
+    Between two controls a and b, at most as many controls are used as there are treated records
+    between the neighbours of both. With running counts of treated records and controls by score,
+    the excess of the former over any stretch around a control is a difference of two
+    running values; where even the largest excess leaves the control free, the stratum is cut.
     """
-    n = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        blocks.dropna(subset=[*exact, "score"]).repartitionByRange(n, *exact, "score")
-        .withColumn("_range", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    within = Window.partitionBy(*exact, "_range").orderBy("score")
-    ranges = Window.partitionBy(*exact).orderBy("_range")
-    ends = ranged.groupBy(*exact, "_range").agg(F.max("score").alias("_end"))
-    ends = ends.select(*exact, "_range", F.lag("_end").over(ranges).alias("_end"))
-    before = F.coalesce(F.lag("score").over(within), F.col("_end"))
-    begun = ranged.join(ends, [*exact, "_range"]).withColumn("_before", before).withColumn(
-        "_begin", F.when(F.col("_before").isNull() | (F.col("score") - F.col("_before") > F.col("_caliper")), F.col("score"))
+    has_control = F.col("controls") > 0
+
+    def kept_rows(df: DataFrame) -> DataFrame:
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
+
+    width = F.col("_caliper") / CELLS
+    cells = scores.dropna(subset=[*exact, "score"]).withColumn("_cell", F.when(width > 0, F.floor(F.col("score") / width)).otherwise(0))
+    cells = cells.repartition(*exact, "_cell")  # all windows below use this one shuffle
+    counted = running(kept_rows(cells), exact, "_cell", "score", _t=("sum", F.col("treated"), "before"),
+                      _c=("sum", F.col("controls"), "before"), _place=("sum", F.lit(1), "before"))
+    excess = F.col("_t") - F.col("_c")
+    counted = kept_rows(counted.withColumns({
+        "_below": F.when(has_control, excess + F.col("treated") - F.col("controls")), "_above": F.when(has_control, excess),
+        "_all": excess + F.col("treated") - F.col("controls"),
+    }))
+    bounded = running(
+        counted, exact, "_cell", "score", _least=("min", F.col("_below"), "before"), _most=("max", F.col("_above"), "after"),
+        _end=("max", F.struct("score", "_all"), "after"), _last=("max", F.col("score"), "before"),
     )
-    carried = begun.groupBy(*exact, "_range").agg(F.max("_begin").alias("_carried"))
-    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
-    carried = carried.select(*exact, "_range", F.max("_carried").over(earlier).alias("_carried"))
-    return begun.join(carried, [*exact, "_range"]).withColumn(
-        "_stretch", F.coalesce(F.max("_begin").over(within), F.col("_carried"))
-    ).drop("_range", "_end", "_before", "_begin", "_carried")
+    end = F.coalesce("_end._all", "_all")
+    free = has_control & (F.greatest("_most", end) - F.least("_least", F.lit(0)) <= -F.col("controls"))
+    gap = F.col("score") - F.col("_last") > F.col("_caliper")
+    cut = kept_rows(bounded.withColumn("_cut", F.when(free | gap, F.col("_place"))))
+    numbered = running(cut, exact, "_cell", "score", _part=("max", F.col("_cut"), "before"))
+    return numbered.select(*scores.columns, F.coalesce("_cut", "_part", F.lit(0)).alias("_part"))
 
 
 def match_nearest(
@@ -140,26 +164,38 @@ def match_nearest(
 ) -> DataFrame:
     """Matched rows: (key, treatment, subclass = the treated key, distance = own score,
     weights = 1, exact keys). The caliper is ``caliper_sd`` times the sample SD of the
-    score over all records."""
+    score over all records. The pairs are written to the shared folder."""
     exact = list(exact)
     ship_package(records.sparkSession)
     recs = records.select(key, treatment, score, *exact)
-    caliper = recs.select(F.stddev_samp(score) * caliper_sd).scalar()
-    blocks = recs.groupBy(*exact, F.col(score).alias("score"), F.col(treatment).alias("arm")).agg(
-        F.count("*").alias("count")
-    ).withColumn("_caliper", caliper)
-    exact_types = [recs.schema[c].dataType for c in exact]
-    schema = _segments_schema(exact, exact_types)
+    spread = recs.agg(F.stddev_samp(score)).first()[0]
+    caliper = -1.0 if spread is None else spread * caliper_sd  # one record has no partner
+    arm, kept = F.col(treatment), []
+    scores = recs.groupBy(*exact, F.col(score).alias("score")).agg(
+        F.count_if(arm == 1).alias("treated"), F.count_if(arm == 0).alias("controls")
+    ).withColumn("_caliper", F.lit(caliper))
+    group = [*exact, "_part"]
+    parts = independent_parts(scores, exact, kept)
+    parts = parts.withColumn("_part", F.floor(F.col("_part") / TASK_SCORES)).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.append(parts)
+    schema = _segments_schema(group, [parts.schema[c].dataType for c in group])
 
     def plan(pdf: pd.DataFrame) -> pd.DataFrame:
-        cal = pdf["_caliper"].iloc[0]
-        cal = float("nan") if cal is None else float(cal)
-        if cal != cal:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
-        return greedy_blocks(pdf, exact, cal)
-
-    segments = score_stretches(blocks, exact).groupBy(*exact, "_stretch").applyInPandas(plan, schema)
-    ranked = exact_positions(recs, [key], [*exact, score, treatment])
+        blocks = [pdf.assign(arm=a, count=pdf[c])[pdf[c] > 0] for a, c in ((1, "treated"), (0, "controls"))]
+        return greedy_blocks(pd.concat(blocks), group, caliper)
+
+    found = persist_result(recs.sparkSession, parts.groupBy(*group).applyInPandas(plan, schema), "match-segments")
+    tied = found.where("n < 0").select(*group)
+    segments = found.where("n > 0")
+    if not tied.isEmpty():
+        # equally near controls on both sides: their keys decide, of which a part needs as many as it has treated records
+        again = parts.join(tied, group)
+        needed = again.groupBy(*group).agg(F.sum("treated").cast("int").alias("_n"))
+        keys = recs.where(arm == 0).join(again.join(needed, group).withColumnRenamed("score", score), [*exact, score])
+        keys = keys.groupBy(*group, F.col(score).alias("score")).agg(F.slice(F.sort_array(F.collect_list(key)), F.lit(1), F.first("_n")).alias("keys"))
+        again = again.join(keys, [*group, "score"], "left")
+        segments = segments.unionByName(again.groupBy(*group).applyInPandas(plan, schema))
+    ranked = exact_positions(recs, [key], [*exact, score, treatment], kept=kept)
     t = ranked.filter(F.col(treatment) == 1).alias("t")
     seg = segments.alias("s")
     conds = [F.col(f"t.{c}") == F.col(f"s.{c}") for c in exact]
@@ -185,6 +221,8 @@ def match_nearest(
     control_rows = pairs.select(
         F.col("c_key").alias(key), F.lit(0).alias(treatment), "subclass", F.col("c_score").alias("distance"), *exact
     )
-    return treated_rows.unionByName(control_rows).withColumn("weights", F.lit(1.0)).select(
-        key, treatment, "subclass", "distance", "weights", *exact
-    )
+    matched = treated_rows.unionByName(control_rows).withColumn("weights", F.lit(1.0))
+    written = persist_result(recs.sparkSession, matched.select(key, treatment, "subclass", "distance", "weights", *exact), "matched-pairs")
+    for df in kept:
+        df.unpersist()
+    return written

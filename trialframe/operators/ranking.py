@@ -22,6 +22,7 @@ def exact_positions(
     order: Sequence[str],
     groups: Sequence[str] = (),
     buckets: int | None = None,
+    kept: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Adds ``_pos`` (0-based position by ``order`` within ``groups``) and ``_n`` (group size).
 
@@ -30,6 +31,9 @@ def exact_positions(
     bucket of a row is its partition index. Rows are numbered within each (group, bucket)
     and bucket sizes, a table of at most groups x buckets rows, give the offsets. The
     range bounds are fixed once per shuffle, so a recomputed task gets the same buckets.
+
+    The bucketed rows stay in the cache. With ``kept``, they are added to that list, for the
+    caller to release once the result is written.
     """
     order, groups = list(order), list(groups)
     keys = groups + order
@@ -41,6 +45,8 @@ def exact_positions(
         .withColumn("_bucket", F.spark_partition_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if kept is not None:
+        kept.append(tagged)
     sizes = tagged.groupBy(*groups, "_bucket").agg(F.count("*").alias("_size"))
     by_group = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
     offsets = sizes.select(
@@ -56,6 +62,37 @@ def exact_positions(
     return joined.withColumn("_pos", F.col("_offset") + F.col("_rn") - 1).drop("_bucket", "_rn", "_offset")
 
 
+#: How two parts of a running value are put together; a part without rows is NULL.
+_COMBINED = {
+    "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+}
+
+
+def running(df: DataFrame, groups: Sequence[str], part: str, order: str, **values: tuple[str, Column, str]) -> DataFrame:
+    """Adds, for each name, the "sum", "min" or "max" of an expression over the rows of the group that lie
+    strictly "before" or "after" a row in ``order``.
+
+    ``part`` numbers consecutive pieces of the order. Each piece is one window, so that a large group
+    is spread over tasks; what lies outside a piece comes from a table with one row for each.
+    """
+    groups = list(groups)
+
+    def frame(keys: list[str], by: str, side: str):
+        return Window.partitionBy(*keys).orderBy(by if side == "before" else F.desc(by)).rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = df.groupBy(*groups, part).agg(*[_COMBINED[how][0](value).alias(name) for name, (how, value, _) in values.items()])
+    outside = totals.select(*groups, part, *[
+        _COMBINED[how][0](name).over(frame(groups, part, side)).alias(f"_outside_{name}") for name, (how, _, side) in values.items()
+    ])
+    found = {
+        name: _COMBINED[how][1](_COMBINED[how][0](value).over(frame([*groups, part], order, side)), F.col(f"_outside_{name}"))
+        for name, (how, value, side) in values.items()
+    }
+    return df.join(outside, [*groups, part]).withColumns(found).drop(*[f"_outside_{name}" for name in values])
+
+
 def equal_count_bins(positioned: DataFrame, n_bins: int) -> Column:
     """Bin 1..n_bins from ``_pos``/``_n``: the first N mod n bins hold one extra row."""
     n, pos = F.col("_n"), F.col("_pos")
