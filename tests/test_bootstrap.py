@@ -1,8 +1,9 @@
-"""Bootstrap draws counted per pair signature equal the draws joined pair by pair."""
+"""Bootstrap replicates are distributed as if their pairs were drawn one by one."""
 
 import random
+from collections import Counter
 
-from pyspark.sql import functions as F
+import numpy as np
 
 from trialframe.plans.study_jobs import bootstrap_records
 
@@ -20,28 +21,35 @@ def made_up_records(spark, pairs=30, seed=3):
     return spark.createDataFrame(rows, "analysis int, subclass string, person_id long, treatment int, time int, status int")
 
 
-def test_signature_counts_equal_direct_join(spark):
+def counts(rows):
+    """(analysis, arm, time, status) -> count, by replicate."""
+    found = {}
+    for r in rows:
+        found.setdefault(r.analysis % 1000, Counter())[r.analysis // 1000, r.treatment, r.time, r.status] += r.times
+    return found
+
+
+def test_replicates_have_the_mean_and_spread_of_drawn_pairs(spark):
+    records = made_up_records(spark)
+    found = counts(bootstrap_records(records, n_boot=600, seed=7).collect())
+    full = found.pop(999)
+    pairs = {}
+    for r in records.collect():
+        pairs.setdefault(r.subclass, []).append((r.analysis, r.treatment, r.time, r.status))
+    assert full == Counter(e for entries in pairs.values() for e in entries)
+    draw = np.random.default_rng(1)
+    listed = list(pairs.values())
+    direct = [Counter(e for i in draw.integers(len(listed), size=len(listed)) for e in listed[i]) for _ in range(600)]
+    for entry, n in full.items():
+        drawn, wanted = (np.array([c[entry] for c in some]) for some in (found.values(), direct))
+        assert abs(drawn.mean() - n) < 5 * (wanted.std() / 600**0.5)
+        assert 0.75 < drawn.std() / wanted.std() < 1.3
+    # each replicate has as many pairs as the sample, and a pair's records stay together
+    assert all(sum(c.values()) == sum(full.values()) for c in found.values())
+
+
+def test_replicates_do_not_depend_on_partitioning(spark):
     records = made_up_records(spark)
-    n_boot, seed = 5, 7
-    got = {
-        tuple(r[:-1]): r[-1]
-        for r in bootstrap_records(records, n_boot, seed)
-        .groupBy("analysis", "treatment", "time", "status").agg(F.sum("times")).collect()
-    }
-    subclasses = sorted({r.subclass for r in records.select("subclass").distinct().collect()})
-    k = len(subclasses)
-    ranks = spark.createDataFrame(list(enumerate(subclasses)), "pair long, subclass string")
-    draws = spark.range(n_boot).withColumnRenamed("id", "replicate").crossJoin(spark.range(k).withColumnRenamed("id", "j"))
-    picks = draws.select("replicate", F.pmod(F.xxhash64(F.lit(seed), "replicate", "j"), F.lit(k)).alias("pair"))
-    direct = (
-        picks.join(ranks, "pair").join(records, "subclass")
-        .select((F.col("analysis") * 1000 + F.col("replicate")).alias("analysis"), "treatment", "time", "status")
-        .groupBy("analysis", "treatment", "time", "status").agg(F.count("*"))
-    )
-    full = records.groupBy((F.col("analysis") * 1000 + 999).alias("analysis"), "treatment", "time", "status").agg(F.count("*"))
-    expected = {tuple(r[:-1]): r[-1] for r in direct.unionByName(full).collect()}
-    assert got == expected
-    per_rep = {}
-    for (analysis, *_), n in got.items():
-        per_rep[analysis] = per_rep.get(analysis, 0) + n
-    assert all(n == 2 * k for n in per_rep.values())
+    one, other = (counts(bootstrap_records(records.repartition(n), 20, 3).collect()) for n in (1, 6))
+    assert one == other and len(one) == 21
+    assert bootstrap_records(records.limit(0), 20, 3).count() == 0

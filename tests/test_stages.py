@@ -45,6 +45,24 @@ def test_replayed_batch_is_not_counted_twice(spark):
     assert got == {1: 11, 2: 20}
 
 
+def test_snapshots_replace_the_batches_before_them(spark):
+    log = UpsertLog(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "table"))
+    schema = spark.createDataFrame([], "k long, v long").schema
+    expected = {}
+    for batch in range(7):
+        rows = [(batch % 3, batch), (10 + batch, batch)]
+        log.write_batch(spark.createDataFrame(rows, schema), batch)
+        expected.update(rows)
+        if batch == 4:
+            # a snapshot that was stopped while it was written has no success marker
+            os.makedirs(os.path.join(log.folder, f"snapshot-{batch:012d}-attempt-000"))
+        log.compact(["k"], schema, after=3)
+        log.write_batch(spark.createDataFrame([(99, 99)], schema), batch)  # replayed
+        assert {r.k: r.v for r in log.current(["k"], schema).collect()} == expected
+        assert len(log._to_read()) <= 4
+    assert sum("snapshot" in n for n in os.listdir(log.folder)) >= 2
+
+
 def test_positions_do_not_depend_on_partitioning(spark):
     df = spark.range(3000).select(F.col("id").alias("k"), (F.col("id") % 7).cast("double").alias("v"))
     a = {r.k: r._pos for r in ranking.exact_positions(df.repartition(3), ["v", "k"]).collect()}

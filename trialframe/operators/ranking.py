@@ -109,6 +109,15 @@ def quantile_bins(df: DataFrame, value: str, key: str, n_bins: int = 7) -> DataF
     return positioned.select(key, F.col(value).alias("value"), equal_count_bins(positioned, n_bins).alias("bin"))
 
 
+def quantile_bins_of(df: DataFrame, values: Sequence[str], key: str, n_bins: int = 7) -> DataFrame:
+    """(key, <value>_bin, ...): the bins of ``quantile_bins`` for several values at once. All values are
+    stacked and ordered in one shuffle. A NULL value has no bin; keys without any value are left out."""
+    stacked = df.select(key, F.inline(F.array(*[F.struct(F.lit(v).alias("_of"), F.col(v).cast("double").alias("_value")) for v in values])))
+    positioned = exact_positions(stacked.where(F.col("_value").isNotNull()), ["_value", key], ["_of"])
+    binned = positioned.withColumn("_bin", equal_count_bins(positioned, n_bins))
+    return binned.groupBy(key).agg(*[F.max(F.when(F.col("_of") == v, F.col("_bin"))).alias(f"{v}_bin") for v in values])
+
+
 def interpolated_quantiles(df: DataFrame, value: str, key: str, probs: Sequence[float | Fraction]) -> list[float | None]:
     """Quantiles by linear interpolation between order statistics at position (N-1)p.
 

@@ -108,18 +108,20 @@ def long_values(df: DataFrame, variables: Sequence[str], arm: str = "treatment")
 def table_one(df: DataFrame, variables: Sequence[str], arm: str = "treatment") -> DataFrame:
     """Per variable and arm: binary variables (at most 2 distinct values) as count and
     proportion of non-NULL rows; others with max > 0.01 as mean and sample SD."""
-    long = long_values(df, variables, arm)
+    ends = df.agg(*[F.struct(F.min(v).cast("double").alias("_min"), F.max(v).cast("double").alias("_max")).alias(v) for v in variables])
+    ends = ends.select(F.inline(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(f"{v}._min").alias("_min"), F.col(f"{v}._max").alias("_max")) for v in variables])))
+    # one row per variable; a value between both ends is a third one
+    long = long_values(df, variables, arm).join(F.broadcast(ends), "variable")
+    between = (F.col("value") > F.col("_min")) & (F.col("value") < F.col("_max"))
     stats = long.groupBy("variable", arm).agg(
         F.count("value").alias("n"),
         F.sum("value").alias("total"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"),
+        F.count_if(between).alias("_between"), F.max("_max").alias("_max"),
     )
-    kinds = long.groupBy("variable").agg(
-        F.count_distinct("value").alias("_levels"), F.max("value").alias("_max")
-    )
-    joined = stats.join(F.broadcast(kinds), "variable")
-    binary = F.col("_levels") <= 2
+    joined = stats.withColumn("_between", F.sum("_between").over(Window.partitionBy("variable")))
+    binary = F.col("_between") == 0
     described = joined.filter(binary | (F.col("_max") > 0.01)).select(
         "variable", F.col(arm).alias("arm"),
         F.when(binary, "binary").otherwise("continuous").alias("kind"),

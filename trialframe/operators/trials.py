@@ -17,8 +17,23 @@ from trialframe import spec
 from trialframe.operators.concepts import concept_ids
 
 
-def trial_spine(cohort: DataFrame, n_days: int = 6) -> DataFrame:
-    """One row per person and trial 1..n_days; trial k starts on index_date + k - 1."""
+def trial_spine(cohort: DataFrame, n_days: int = 6, calendar: DataFrame | None = None) -> DataFrame:
+    """One row per person and trial 1..n_days; trial k starts on index_date + k - 1.
+
+    With a ``calendar`` of dates, only days in it start a trial, and the trials of a person are
+    numbered over these: a day without data is skipped, and later trials move up.
+    """
+    if calendar is not None:
+        days = trial_spine(cohort, n_days).join(cohort.select("person_id", "index_date"), "person_id")
+        # one row per day between the first and last date, with the number of calendar dates before it
+        span = calendar.agg(F.explode(F.sequence(F.min("date"), F.date_add(F.max("date"), 1))).alias("date"))
+        listed = span.join(calendar.select("date").distinct().withColumn("_held", F.lit(1)), "date", "left")
+        places = listed.select("date", F.col("_held").isNotNull().alias("_held"), (
+            F.count("_held").over(Window.partitionBy().orderBy("date")) - F.count("_held").over(Window.partitionBy("date"))).alias("_place"))
+        first = places.select(F.col("date").alias("index_date"), F.col("_place").alias("_first"))
+        numbered = days.join(places.where("_held").drop("_held"), "date").join(first, "index_date", "left")
+        trial = F.col("_place") - F.coalesce("_first", F.lit(0)) + 1  # nothing lies before the calendar's first date
+        return numbered.select("person_id", trial.cast("int").alias("trial"), "date")
     return cohort.select(
         "person_id", F.explode(F.sequence(F.lit(1), F.lit(n_days))).alias("trial"), "index_date"
     ).select("person_id", F.col("trial").cast("int"), F.date_add("index_date", F.col("trial") - 1).alias("date"))
@@ -262,6 +277,14 @@ def expand_person_months(
     )
 
 
+def one_per_person(records: DataFrame) -> DataFrame:
+    """One record per matched person: of the first trial as treated or, for those never treated, the first."""
+    order = F.struct("treatment", -F.col("trial"))
+    others = [c for c in records.columns if c != "person_id"]
+    best = records.groupBy("person_id").agg(F.max_by(F.struct(*others), order).alias("_best"))
+    return best.select("person_id", "_best.*")
+
+
 def long_horizon_records(
     records: DataFrame,
     long_covid: DataFrame,

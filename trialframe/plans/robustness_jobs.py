@@ -118,6 +118,56 @@ grid AS (SELECT arm, CAST(k AS INTEGER) AS t FROM (SELECT DISTINCT arm FROM w),
 SELECT arm, t, c.n AS at_risk, c.ci AS crude, v.ci AS weighted FROM crude c JOIN weighted v USING (arm, t)"""
 
 
+def kept_at_risk(rows: DataFrame, keys: list[str], horizon: int) -> DataFrame:
+    """Start-stop records of (keys, treatment, time, status) rows, where status 2 is a competing event.
+
+    Subjects with one stay at risk up to the horizon, one row per day, weighted by their
+    arm's chance of not having been censored since. All others have one row of weight 1.
+    """
+    ends = rows.groupBy("treatment", F.col("time").alias("day")).agg(F.count("*").alias("n"), F.count_if(F.col("status") == 0).alias("censored"))
+    at_risk = F.sum("n").over(Window.partitionBy("treatment").orderBy(F.desc("day")))
+    stays = 1 - F.try_divide("censored", at_risk - (F.col("n") - F.col("censored")))
+    stays = ends.select("treatment", "day", F.when(F.col("censored") == 0, 1.0).otherwise(stays).alias("stays"))
+    # weights for every day of death and later day: at most arms x horizon^2 / 2 rows
+    start = stays.groupBy("treatment").agg(F.map_from_entries(F.collect_list(F.struct("day", "stays"))).alias("_stays"))
+    start = start.select("treatment", "_stays", F.explode(F.sequence(F.lit(1), F.lit(horizon - 1))).alias("day"))
+    start = start.select("treatment", "day", F.coalesce(F.col("_stays")[F.col("day")], F.lit(1.0)).alias("stays"))
+    weights = start.select("treatment", F.explode(F.sequence(F.lit(1), F.col("day"))).alias("time"), (F.col("day") + 1).alias("t_stop"), "stays")
+    weight = F.product("stays").over(Window.partitionBy("treatment", "time").orderBy("t_stop"))
+    weights = weights.select("treatment", "time", "t_stop", weight.alias("weight")).where("weight > 0")
+    kept = rows.where("status = 2").join(F.broadcast(weights), ["treatment", "time"])
+    own = rows.select(*keys, "treatment", F.lit(0).alias("t_start"), F.col("time").alias("t_stop"), "status", F.lit(1.0).alias("weight"))
+    return own.unionByName(kept.select(*keys, "treatment", (F.col("t_stop") - 1).alias("t_start"), "t_stop", "status", "weight"))
+
+
+def censoring_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person-trials' records for hospitalisation within 14 days, with death competing: who died stays at
+    risk with a weight from the arm's censoring curve."""
+    ctx = StudyContext(spark, tables_dir)
+    rows = ctx.standin_trials.join(ctx.outcomes, ["person_id", "trial"]).where("hosp_cr_time >= 1").select(
+        "person_id", "trial", F.col("exposure").alias("treatment"), F.col("hosp_cr_time").alias("time"), F.col("hosp_cr_status").alias("status"))
+    return kept_at_risk(cut_lineage(rows), ["person_id", "trial"], spec.HORIZON_DAYS)
+
+
+def _at_risk_sql(keys: str, horizon: int) -> str:
+    """The same records from ``r`` (keys, treatment, t, status)."""
+    return f"""g AS (SELECT arm, CAST(s AS INTEGER) AS s,
+             count(r.t) AS n, count(*) FILTER (r.t = s AND r.status = 0) AS c, count(*) FILTER (r.t = s AND r.status > 0) AS e
+      FROM (SELECT unnest([0, 1]) AS arm), range(1, {horizon + 1}) x(s) LEFT JOIN r ON r.treatment = arm AND r.t >= s GROUP BY ALL),
+w AS (SELECT b.arm, b.s AS died, k.s + 1 AS t_stop,
+             product(CASE WHEN k.c = 0 THEN 1 ELSE 1 - k.c / (k.n - k.e) END) OVER (PARTITION BY b.arm, b.s ORDER BY k.s) AS weight
+      FROM g b JOIN g k ON k.arm = b.arm AND k.s >= b.s)
+SELECT {keys}, treatment, 0 AS t_start, t AS t_stop, status, 1.0 AS weight FROM r
+UNION ALL SELECT {keys}, treatment, t_stop - 1, t_stop, status, weight FROM r JOIN w ON arm = treatment AND died = t
+WHERE status = 2 AND t_stop <= {horizon} AND weight > 0"""
+
+
+CENSORING_WEIGHTS_SQL = f"""WITH {BASE},{OUTCOMES},
+r AS (SELECT s.person_id, s.trial, s.exposure AS treatment, o.hosp_cr_time AS t, o.hosp_cr_status AS status
+      FROM standin s JOIN outcomes o USING (person_id, trial) WHERE o.hosp_cr_time >= 1),
+{_at_risk_sql('person_id, trial', spec.HORIZON_DAYS)}"""
+
+
 def subdistribution_records(spark: SparkSession, tables_dir: str, horizon: int = spec.LONG_HORIZON_DAYS) -> DataFrame:
     """Start-stop records of the post-acute outcome. Persons who died stay at risk up to the
     horizon, one row per day, weighted by the chance of not having been censored since."""
@@ -136,20 +186,7 @@ def subdistribution_records(spark: SparkSession, tables_dir: str, horizon: int =
         F.when(F.col("last") == F.col("onset"), 1).when(F.col("last") == F.col("death_date"), 2).otherwise(0).alias("status"),
     )
     rows = cut_lineage(rows.where("time >= 1"))
-    ends = rows.groupBy("treatment", F.col("time").alias("day")).agg(F.count("*").alias("n"), F.count_if(F.col("status") == 0).alias("censored"))
-    at_risk = F.sum("n").over(Window.partitionBy("treatment").orderBy(F.desc("day")))
-    stays = 1 - F.try_divide("censored", at_risk - (F.col("n") - F.col("censored")))
-    stays = ends.select("treatment", "day", F.when(F.col("censored") == 0, 1.0).otherwise(stays).alias("stays"))
-    # weights for every day of death and later day: at most arms x horizon^2 / 2 rows
-    start = stays.groupBy("treatment").agg(F.map_from_entries(F.collect_list(F.struct("day", "stays"))).alias("_stays"))
-    start = start.select("treatment", "_stays", F.explode(F.sequence(F.lit(1), F.lit(horizon - 1))).alias("day"))
-    start = start.select("treatment", "day", F.coalesce(F.col("_stays")[F.col("day")], F.lit(1.0)).alias("stays"))
-    weights = start.select("treatment", F.explode(F.sequence(F.lit(1), F.col("day"))).alias("time"), (F.col("day") + 1).alias("t_stop"), "stays")
-    weight = F.product("stays").over(Window.partitionBy("treatment", "time").orderBy("t_stop"))
-    weights = weights.select("treatment", "time", "t_stop", weight.alias("weight")).where("weight > 0")
-    kept = rows.where("status = 2").join(F.broadcast(weights), ["treatment", "time"])
-    own = rows.select("person_id", "treatment", F.lit(0).alias("t_start"), F.col("time").alias("t_stop"), "status", F.lit(1.0).alias("weight"))
-    return own.unionByName(kept.select("person_id", "treatment", (F.col("t_stop") - 1).alias("t_start"), "t_stop", "status", "weight"))
+    return kept_at_risk(rows, ["person_id"], horizon)
 
 
 SUBDISTRIBUTION_RECORDS_SQL = f"""WITH {BASE},{OUTCOMES},
@@ -162,12 +199,4 @@ a AS (SELECT c.person_id, c.index_date AS i, CASE WHEN e.person_id IS NULL THEN
         (SELECT 1 FROM long_covid_dates x WHERE x.person_id = c.person_id AND coalesce(x.window_start, x.date) < c.index_date)),
 r AS (SELECT person_id, treatment, datediff('day', i, last) + 1 AS t, CASE WHEN last = l THEN 1 WHEN last = d THEN 2 ELSE 0 END AS status
       FROM a WHERE last >= i),
-g AS (SELECT arm, CAST(s AS INTEGER) AS s,
-             count(r.person_id) AS n, count(*) FILTER (r.t = s AND r.status = 0) AS c, count(*) FILTER (r.t = s AND r.status > 0) AS e
-      FROM (SELECT unnest([0, 1]) AS arm), range(1, 181) x(s) LEFT JOIN r ON r.treatment = arm AND r.t >= s GROUP BY ALL),
-w AS (SELECT b.arm, b.s AS died, k.s + 1 AS t_stop,
-             product(CASE WHEN k.c = 0 THEN 1 ELSE 1 - k.c / (k.n - k.e) END) OVER (PARTITION BY b.arm, b.s ORDER BY k.s) AS weight
-      FROM g b JOIN g k ON k.arm = b.arm AND k.s >= b.s)
-SELECT person_id, treatment, 0 AS t_start, t AS t_stop, status, 1.0 AS weight FROM r
-UNION ALL SELECT person_id, treatment, t_stop - 1, t_stop, status, weight FROM r JOIN w ON arm = treatment AND died = t
-WHERE status = 2 AND t_stop <= 180 AND weight > 0"""
+{_at_risk_sql('person_id', spec.LONG_HORIZON_DAYS)}"""

@@ -8,6 +8,8 @@ each stage under a run name so that a stopped run resumes at the first unfinishe
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,35 @@ FLAG_GROUPS = {
     "severe_interaction": ["CONTRAINDICATION_INDUCER", "CONTRAINDICATION_ANTIARRHYTHMIC"],
     "moderate_interaction": ["CONTRAINDICATION_SEDATIVE"],
 }
+# Further groups that the study itself does not use, for reports on person-days.
+REPORTED_GROUPS = {
+    "anti_arrhythmia_contraindicated_drug": ["CONTRAINDICATION_ANTIARRHYTHMIC"],
+    "enzyme_inducer_contraindicated_drug": ["CONTRAINDICATION_INDUCER"],
+    "sedative_contraindicated_drug": ["CONTRAINDICATION_SEDATIVE"],
+    "severe_liver_disease": ["CONTRAINDICATION_LIVER", "CCI_SEVERE_LIVER"],
+    "severe_kidney_disease": ["CONTRAINDICATION_KIDNEY"],
+    "kidney_failure": ["PROCEDURE_DIALYSIS"],
+    "cancer": ["RISK_FACTOR_CANCER", "CCI_CANCER", "CCI_METASTATIC"],
+    "cerebrovascular_disease": ["CCI_CVD"],
+    "chronic_kidney_disease": ["RISK_FACTOR_CKD", "CCI_KIDNEY"],
+    "liver_disease": ["CCI_MILD_LIVER", "CCI_SEVERE_LIVER"],
+    "lung_disease": ["RISK_FACTOR_COPD", "CCI_CPD"],
+    "dementia": ["CCI_DEMENTIA"],
+    "diabetes": ["RISK_FACTOR_DIABETES", "CCI_DIABETES", "CCI_DIABETES_COMPLICATED"],
+    "disability": ["CCI_HEMIPLEGIA"],
+    "heart_disease": ["RISK_FACTOR_HEART_FAILURE", "CCI_CHF", "CCI_MI", "CCI_PVD"],
+    "hiv": ["CCI_HIV"],
+    "immunocompromised": ["RISK_FACTOR_IMMUNO"],
+    "obesity": ["RISK_FACTOR_OBESITY"],
+    "rheumatologic_disease": ["CCI_RHEUM"],
+    "peptic_ulcer": ["CCI_PUD"],
+    "hypertension": ["RISK_FACTOR_HYPERTENSION"],
+    "pregnancy": ["RISK_FACTOR_PREGNANCY"],
+    "infection": ["COVID_DX"],
+}
 RISK_PREFIX = "RISK_FACTOR_"
+# Test results of a day, and their names among the person-day facts.
+TEST_FACTS = {"test_pos": "test_positive", "test_neg": "test_negative", "ab_pos": "antibody_positive", "ab_neg": "antibody_negative"}
 OUTCOMES_14 = ("composite", "hosp_death", "hosp_cr", "death")
 
 
@@ -59,12 +89,12 @@ def _greatest(cols: list[Column]) -> Column:
     return F.greatest(*cols)
 
 
-def roll_up(wide: DataFrame, prefixes: list[str]) -> DataFrame:
+def roll_up(wide: DataFrame, prefixes: list[str], named: dict[str, list[str]] = FLAG_GROUPS) -> DataFrame:
     """Adds the named groups and ``risk_factor_any`` as the OR of their member flags."""
     present = {p.lower() for p in prefixes}
     groups = {
         name: _greatest([F.col(m.lower()) for m in members if m.lower() in present])
-        for name, members in FLAG_GROUPS.items()
+        for name, members in named.items()
     }
     groups["risk_factor_any"] = _greatest([F.col(p.lower()) for p in prefixes if p.startswith(RISK_PREFIX)])
     return wide.withColumns({k: v.cast("int") for k, v in groups.items()})
@@ -74,7 +104,7 @@ def roll_up_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort person-day: one 0/1 column per sheet prefix plus the rolled-up groups."""
     ctx = StudyContext(spark, tables_dir)
     prefixes = _sheet_prefixes(ctx)
-    return roll_up(pivot_flags(ctx.flags, prefixes, ["person_id", "date"]), prefixes)
+    return roll_up(pivot_flags(ctx.flags, prefixes, ["person_id", "date"]), prefixes, FLAG_GROUPS | REPORTED_GROUPS)
 
 
 def person_day_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,12 +120,13 @@ def person_day_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
         return df.select("person_id", "date", n.alias("fact"), v.alias("value"))
 
     units = visits.visit_units(ctx.t.microvisits_to_macrovisits)
+    tests = labs.daily_test_results(ctx.t.measurement, ctx.members)
     parts = [
         long(units, F.concat(F.lit("visit_"), F.col("kind"))),
         long(ctx.flags, F.lower("indicator_prefix")),
         long(labs.daily_lab_value(ctx.lab_stats), F.concat(F.lit("lab_"), F.lower("lab")), F.col("value")),
         long(ctx.bmi_days, "bmi", F.col("bmi")),
-        long(labs.daily_test_results(ctx.t.measurement, ctx.members).filter(F.col("test_pos") == 1), "test_positive"),
+        *[long(tests.filter(F.col(flag) == 1), name) for flag, name in TEST_FACTS.items()],
         long(vaccine_doses(ctx.t.vaccine_fact).withColumnRenamed("dose_date", "date"), "vaccine_dose"),
         long(ctx.deaths.withColumnRenamed("death_date", "date"), "death"),
     ]
@@ -104,7 +135,7 @@ def person_day_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
         stacked = stacked.unionByName(p)
     stacked = stacked.join(cohort_ids, "person_id", "left_semi")
     names = ["visit_hospital", "visit_other", "visit_ed"] + [p.lower() for p in _sheet_prefixes(ctx)]
-    names += [f"lab_{n.lower()}" for n in spec.LAB_NAMES] + ["bmi", "test_positive", "vaccine_dose", "death"]
+    names += [f"lab_{n.lower()}" for n in spec.LAB_NAMES] + ["bmi", *TEST_FACTS.values(), "vaccine_dose", "death"]
     wide = stacked.groupBy("person_id", "date").pivot("fact", names).agg(F.max("value"))
     numeric = {f"lab_{n.lower()}" for n in spec.LAB_NAMES} | {"bmi"}
     return wide.select(
@@ -331,11 +362,7 @@ def apply_eligibility(ctx: StudyContext, rows: DataFrame, long_horizon: bool = F
     marked_b = cut_lineage(first_failed_step(after_sites, second))
     passed = marked_b.filter(F.col("first_failed_step").isNull()).drop("first_failed_step")
     keyed = passed.withColumn("_k", F.concat_ws("-", "person_id", "trial"))
-    binned = keyed
-    for col in BIN_VARIABLES:
-        bins = ranking.quantile_bins(keyed.select("_k", col), col, "_k", 7).select("_k", F.col("bin").alias(f"{col}_bin"))
-        binned = binned.join(bins, "_k", "left")
-    binned = binned.drop("_k")
+    binned = keyed.join(ranking.quantile_bins_of(keyed, BIN_VARIABLES, "_k", 7), "_k", "left").drop("_k")
     # step 19: sites that together hold 80% of treated persons
     uptake = binned.filter(F.col("treatment") == 1).groupBy("data_partner_id").agg(
         F.countDistinct("person_id").alias("treated")
@@ -577,26 +604,6 @@ def fine_gray_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hazard_ratio_table(spark, tables_dir).filter(F.col("analysis") == 3)
 
 
-def censoring_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per arm and day: the censoring survival G(t-) that weights subjects with a competing
-    event, for hospitalisation with death competing on matched pairs."""
-    _, _, _, _, records = _study_frames(spark, tables_dir)
-    counts = survival.event_counts(records.filter(F.col("analysis") == 3), "treatment", "time", "status", "analysis")
-    from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
-
-    schema = StructType([StructField("arm", IntegerType()), StructField("t", IntegerType()), StructField("g", DoubleType())])
-
-    def curve(pdf):
-        import pandas as pd
-
-        curves = survival.censoring_survival(pdf)
-        rows = [(a, t, survival._g_before_full(curves[a], t)) for a in (0, 1) for t in range(1, spec.HORIZON_DAYS + 1)]
-        return pd.DataFrame(rows, columns=["arm", "t", "g"])
-
-    ship_package(spark)
-    return counts.groupBy("analysis").applyInPandas(curve, schema)
-
-
 def expand_person_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar-month follow-up rows of matched person-trials for the post-acute outcome."""
     ctx = StudyContext(spark, tables_dir)
@@ -606,8 +613,9 @@ def expand_person_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def long_horizon_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """180-day survival records for the post-acute outcome with death competing."""
-    return _post_acute_frames(StudyContext(spark, tables_dir), session_store(spark, tables_dir))[-1]
+    """180-day survival records for the post-acute outcome with death competing, one per matched person."""
+    records = _post_acute_frames(StudyContext(spark, tables_dir), session_store(spark, tables_dir))[-1]
+    return trials.one_per_person(records).drop("_row")
 
 
 def post_acute_study(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -619,44 +627,48 @@ def post_acute_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.filter(F.col("Outcome") == OUTCOME_NAMES[5]).orderBy("Rank_overall", "rank")
 
 
+#: Groups of pair signatures that are drawn in separate tasks.
+DRAW_BLOCKS = 64
+
+
 def bootstrap_records(records: DataFrame, n_boot: int = 99, seed: int = 2024) -> DataFrame:
-    """Weighted records per replicate: (analysis * 1000 + replicate, treatment, time,
-    status, times). Replicate i draws K pairs with replacement (draw j picks
-    hash(seed, i, j) mod K); replicate 999 is the full sample with weight 1."""
-    recs = records
-    pairs = recs.select("subclass").dropDuplicates()
-    ranked = ranking.exact_positions(pairs, ["subclass"]).select("subclass", F.col("_pos").alias("pair"), "_n")
-    k = ranked.select(F.max("_n")).scalar()
-    # draw j of replicate i, for j < K and i < n_boot: K * n_boot rows, generated per pair
-    draws = ranked.select(
-        F.col("pair").cast("long").alias("j"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_boot - 1).cast("long"))).alias("replicate"),
-    )
-    picks = draws.select(
-        "replicate", F.pmod(F.xxhash64(F.lit(seed), "replicate", "j"), k).alias("pair")
-    ).groupBy("replicate", "pair").agg(F.count("*").alias("times"))
-    # A pair enters the fits only through its records' (analysis, arm, time, status), so
-    # draws are counted per pair signature; the signature table is bounded by the number
-    # of distinct combinations, not by the number of pairs.
-    entry = F.struct("analysis", "treatment", "time", "status")
-    pair_sig = (
-        recs.join(ranked.select("subclass", "pair"), "subclass")
-        .groupBy("pair")
-        .agg(F.sort_array(F.collect_list(entry)).alias("sig"))
-        .withColumn("sig_key", F.to_json("sig"))
-    )
-    signatures = pair_sig.select("sig_key", "sig").dropDuplicates(["sig_key"])
-    per_sig = (
-        picks.join(pair_sig.select("pair", "sig_key"), "pair")
-        .groupBy("replicate", "sig_key")
-        .agg(F.sum("times").alias("times"))
-    )
-    boot = per_sig.join(signatures, "sig_key").select("replicate", "times", F.explode("sig").alias("r")).select(
-        (F.col("r.analysis") * 1000 + F.col("replicate")).alias("analysis"),
-        F.col("r.treatment").alias("treatment"), F.col("r.time").alias("time"), F.col("r.status").alias("status"), "times",
-    )
-    full = recs.select((F.col("analysis") * 1000 + 999).alias("analysis"), "treatment", "time", "status", F.lit(1).alias("times"))
-    return boot.unionByName(full)
+    """Weighted records per replicate: (analysis * 1000 + replicate, treatment, time, status, times).
+    Each replicate draws as many pairs as there are, with replacement; replicate 999 is the full
+    sample with weight 1.
+
+    A pair enters the fits only through its records' (analysis, arm, time, status). Pairs are
+    counted by this signature, and each replicate's counts are drawn from the multinomial
+    distribution, as drawing pair by pair would give them. It is drawn in two steps, first for blocks of
+    signatures and then within each block, so no row is ever made for a drawn pair.
+    """
+    ship_package(records.sparkSession)
+    entry = F.struct(*[F.col(c).cast("long").alias(c) for c in ("analysis", "treatment", "time", "status")])
+    pairs = records.groupBy("subclass").agg(F.to_json(F.sort_array(F.collect_list(entry))).alias("signature"))
+    counted = pairs.groupBy("signature").agg(F.count("*").alias("n"))
+    counted = cut_lineage(counted.withColumn("block", F.pmod(F.xxhash64("signature"), F.lit(DRAW_BLOCKS)).cast("int")))
+    sizes = dict(counted.groupBy("block").agg(F.sum("n")).collect())
+    blocks, n = sorted(sizes), sum(sizes.values())
+    shares = np.array([sizes[b] for b in blocks]) / max(n, 1)
+    totals = dict(zip(blocks, np.random.default_rng(seed).multinomial(n, shares, n_boot).T)) if blocks else {}
+
+    def drawn(rows: pd.DataFrame) -> pd.DataFrame:
+        block = int(rows["block"].iloc[0])
+        names, first, of = np.unique(rows["signature"].to_numpy(str), return_index=True, return_inverse=True)
+        counts = rows["n"].to_numpy()[first]
+        times = np.random.default_rng([seed, block]).multinomial(totals[block], counts / counts.sum())
+        entries, kind = np.unique(rows[["analysis", "treatment", "time", "status"]].to_numpy(), axis=0, return_inverse=True)
+        order = np.argsort(kind, kind="stable")
+        summed = np.add.reduceat(times[:, of[order]], np.searchsorted(kind[order], np.arange(len(entries))), axis=1)
+        replicate, place = np.nonzero(summed)
+        out = pd.DataFrame(entries[place], columns=["analysis", "treatment", "time", "status"])
+        return out.assign(analysis=out["analysis"] * 1000 + replicate, times=summed[replicate, place])
+
+    kind = "array<struct<analysis: long, treatment: long, time: long, status: long>>"
+    listed = counted.select("block", "signature", "n", F.inline(F.from_json("signature", kind)))
+    fields = ["analysis", "treatment", "time", "status", "times"]
+    boot = listed.groupBy("block").applyInPandas(drawn, ", ".join(f"{c} long" for c in fields))
+    full = records.select((F.col("analysis") * 1000 + 999).alias("analysis"), "treatment", "time", "status", F.lit(1).alias("times"))
+    return boot.select(*[F.col(c).cast(full.schema[c].dataType) for c in fields]).unionByName(full)
 
 
 def bootstrap_curves(records: DataFrame, n_boot: int = 99, seed: int = 2024, days: int = spec.HORIZON_DAYS) -> DataFrame:

@@ -63,9 +63,14 @@ def index_date_stream(spark: SparkSession, tables_dir: str, files_per_trigger: i
 def run_to_current(spark: SparkSession, stream: DataFrame, folder: str, keys: list[str], schema: StructType) -> DataFrame:
     """Process everything available (restartable from ``folder``) and return the current table."""
     log = UpsertLog(spark, f"{folder}/table")
+
+    def keep(df: DataFrame, batch_id: int) -> None:
+        log.write_batch(df, batch_id)
+        log.compact(keys, schema)
+
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: log.write_batch(df, batch_id))
+        .foreachBatch(keep)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

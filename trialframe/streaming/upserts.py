@@ -5,6 +5,10 @@ id. A replayed batch (after a restart the engine re-runs the last uncommitted ba
 its folder complete and is skipped, so nothing is counted twice; a batch interrupted
 mid-write is written again to a new attempt folder. The current table is the latest row
 per key over all complete batch folders.
+
+So that it need not read every batch ever written, the latest rows are written as a snapshot
+from time to time. The table is then read from the newest complete snapshot and the batches after
+it. Older folders stay as they are, so a stop while a snapshot is written loses nothing.
 """
 
 from __future__ import annotations
@@ -49,12 +53,31 @@ class UpsertLog:
         path = f"{self.folder}/{prefix}-attempt-{len(attempts):03d}"
         df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
 
+    def _to_read(self) -> list[str]:
+        """The newest complete snapshot, if any, and the complete batches after it."""
+        names = [p.rpartition("/")[2] for p in self._complete()]
+        snapshots = [n for n in names if n.startswith("snapshot-")]
+        since = snapshots[-1].split("-")[1] if snapshots else ""
+        batches = [n for n in names if n.startswith("batch-") and n.split("-")[1] > since]
+        return [f"{self.folder}/{n}" for n in snapshots[-1:] + batches]
+
+    def _latest(self, keys: list[str], values: list[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*self._to_read())
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "_batch"), "_batch").alias("_v"))
+        return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in [*values, "_batch"]])
+
+    def compact(self, keys: list[str], schema: StructType, after: int = 20) -> None:
+        """Writes a snapshot once ``after`` batches or more have come since the last one."""
+        batches = [p for p in self._to_read() if "/batch-" in p]
+        if len(batches) < after:
+            return
+        prefix = f"snapshot-{batches[-1].rpartition('/')[2].split('-')[1]}"
+        attempts = [n for n in child_names(self.spark, self.folder) if n.startswith(prefix)]
+        values = [f.name for f in schema.fields if f.name not in keys]
+        self._latest(keys, values).write.mode("errorifexists").parquet(f"{self.folder}/{prefix}-attempt-{len(attempts):03d}")
+
     def current(self, keys: list[str], schema: StructType) -> DataFrame:
         """Latest row per key across complete batches."""
-        paths = self._complete()
-        if not paths:
+        if not self._complete():
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(*paths)
-        values = [f.name for f in schema.fields if f.name not in keys]
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-        return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+        return self._latest(keys, [f.name for f in schema.fields if f.name not in keys]).drop("_batch")
