@@ -103,16 +103,16 @@ def test_repeated_passages_go_and_short_lines_stay(texts):
         (3, f"other\n{half[0]}\nword30{half[1]}"), (4, f"new\n{half[0]}\nword30{half[1]}\nlast"), (5, None), (6, ""),
     ])
     rows = {r.doc_id: r for r in repeated_lines.remove_repeats(docs).collect()}
-    assert rows[1].removed == [] and rows[3].removed == [] and rows[5].text is None and rows[6].text == ""
+    assert rows[1].removed == [] and rows[3].text == "other\n" and rows[5].text is None and rows[6].text == ""
     assert rows[2].text == "All rights reserved.\nbegin\nfin"
     start, end, kept = rows[2].removed[0]
     assert (docs.where("doc_id = 2").first().text[start:end], kept) == (passage.upper(), 1)
-    assert rows[4].text == "new\nlast" and [r.kept_doc_id for r in rows[4].removed] == [3, 3]
+    assert rows[4].text == "new\nlast" and [r.kept_doc_id for r in rows[4].removed] == [1]
 
 
 def test_a_passage_that_begins_and_ends_within_lines_goes(texts):
     passage = " ".join(f"Sentence {i} has exactly six words." for i in range(9))
-    docs = texts([(1, f"One start. {passage} One end."), (2, f"Other start. {passage} Other end.\nlast"), (3, f"Third. {passage}\nlast")])
+    docs = texts([(1, f"One beginning. {passage} One finish."), (2, f"Other start. {passage} Other end.\nlast"), (3, f"Third. {passage}\nlast")])
     rows = {r.doc_id: r for r in repeated_lines.remove_repeats(docs).collect()}
     assert rows[1].removed == [] and rows[2].text == "Other start. Other end.\nlast" and rows[3].text == "Third. \nlast"
     assert {r.kept_doc_id for r in rows[2].removed} == {1}
