@@ -145,18 +145,30 @@ def passages(text: str, repeats: list[dict]) -> list[tuple[int, int, int]]:
     A unit with another hash belongs to another text with the same id, and is passed over."""
     hashes = word_hashes(words_of(text))
     units, short = unit_hashes(hashes).view(np.int64), hashes.astype(np.uint16)
-    found: list[list[int]] = []
+    # units that continue one another in the kept document as well, by the distance between both places
+    chains: dict[tuple[int, int], list[dict]] = {}
+    ended = []
     for r in sorted(repeats, key=lambda r: r["word"]):
-        word = r["word"]
-        if word >= len(units) or units[word] != r["hash"]:
+        if r["word"] >= len(units) or units[r["word"]] != r["hash"]:
             continue
-        start = word - _alike(short[:word][::-1], np.frombuffer(r["before"], np.uint16)[::-1])
-        end = word + UNIT + _alike(short[word + UNIT:], np.frombuffer(r["after"], np.uint16))
+        chain = chains.setdefault((r["kept_doc_id"], r["kept_word"] - r["word"]), [r, r])
+        if r["word"] > chain[1]["word"] + UNIT:
+            ended.append(tuple(chain))
+            chain[0] = r
+        chain[1] = r
+    spans = []
+    for first, last in [*ended, *chains.values()]:
+        start, end = first["word"], last["word"] + UNIT
+        start -= _alike(short[max(start - STEP, 0):start][::-1], np.frombuffer(first["before"], np.uint16)[::-1])
+        end += _alike(short[end:end + STEP], np.frombuffer(last["after"], np.uint16))
+        spans.append((start, end, first["kept_doc_id"]))
+    found: list[list[int]] = []
+    for start, end, kept_doc_id in sorted(spans):
         # the same passage goes on, if need be in another document; chance alone makes no such overlap
         if found and found[-1][1] - start >= STEP:
-            found[-1][0], found[-1][1] = min(found[-1][0], start), max(found[-1][1], end)
+            found[-1][1] = max(found[-1][1], end)
         else:
-            found.append([start, end, r["kept_doc_id"]])
+            found.append([start, end, kept_doc_id])
     long = [f for f in found if f[1] - f[0] >= MIN_WORDS]
     # neighbouring passages may share a few words
     return [(max(start, before[1]), end, kept) for before, (start, end, kept) in zip([(0, 0), *long], long) if end > before[1]]
@@ -186,7 +198,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     units, result = (free_name(docs, name) for name in ("units", "result"))
     repeats = repeated_units(docs).groupBy("doc_id").agg(
-        F.collect_list(F.struct("word", "hash", "kept_doc_id", "before", "after")).alias(units))
+        F.collect_list(F.struct("word", "hash", "kept_doc_id", "kept_word", "before", "after")).alias(units))
     kind = pa.struct([
         ("text", pa.string()),
         ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kept_doc_id", pa.int64())]))),
@@ -199,5 +211,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     spans = "array<struct<start: long, end: long, kept_doc_id: long>>"
     joined = docs.drop("removed").join(repeats, "doc_id", "left")
-    joined = joined.withColumn(result, F.arrow_udf(cleaned, f"struct<text: string, removed: {spans}>")(F.col("text"), F.col(units)))
+    # a filter on the result must not run the function a second time
+    clean = F.arrow_udf(cleaned, f"struct<text: string, removed: {spans}>").asNondeterministic()
+    joined = joined.withColumn(result, clean(F.col("text"), F.col(units)))
     return joined.withColumns({"text": F.col(f"{result}.text"), "removed": F.col(f"{result}.removed")}).drop(result, units)
