@@ -95,6 +95,17 @@ def test_benchmark_names_are_found_at_sentence_starts_and_in_other_case(spark, t
     assert {(1, 1), (2, 1), (3, 2), (4, 2), (4, 3), (5, 1), (5, 2)} <= found
 
 
+def test_repeated_windows_and_plain_numbers_are_no_leak(spark, texts):
+    counted = "Write down " + " ".join(str(n) for n in range(3, 14))
+    benchmark = spark.createDataFrame([(1, "how many apples are left in the red basket"), (2, counted)], "item_id long, text string")
+    docs = texts([
+        (1, "how many apples are left " * 5), (2, " ".join(str(n * n) for n in range(40, 90))), (3, "now " + counted + " please"),
+        (4, "so how many apples are left in the red basket " * 2), (4, "so how many apples are left in the red basket " * 2),
+    ])
+    found = decontamination.benchmark_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.first_word) for r in found) == [(3, 2, 1.0, 1), (4, 1, 1.0, 1)]
+
+
 def test_repeated_passages_go_and_short_lines_stay(texts):
     passage = " ".join(f"word{i}" for i in range(60))
     half = passage.split("word30")

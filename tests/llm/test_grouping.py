@@ -100,3 +100,12 @@ def test_next_document_is_the_next_smaller_id(texts, ids):
     down = sorted(ids, reverse=True)
     assert {r.doc_id: r.next_text for r in rows} == {i: f"t{j}" for i, j in zip(down, down[1:] + down[:1])}
     assert len(rows) == len(ids)
+
+
+def test_repeated_pages_get_a_record_each(spark):
+    same, other = "x" * 1500, "y" * 1500
+    rows = [(1, "u", same), (1, "u", same), (2, "u", same), (1, "u", other), (3, "u", other[:900]), (4, "u", other[:900])]
+    found = read_archives(write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found) == [
+        (1, 1500, "response", None), (1, 1500, "revisit", 2), (1, 1500, "revisit", 2), (2, 1500, "response", None),
+        (3, 900, "response", None), (4, 900, "response", None)]

@@ -4,9 +4,13 @@ Texts become templates: numbers, the units that follow them and names turn into
 placeholders; other words are lower-cased and punctuation is dropped. Names are words with a
 capital inside a sentence, and the same words where they begin one. All five-word template
 windows of the documents are hash-joined with those of the benchmark. Windows with names also
-take part with the names as plain words, so that copies in other case are found. Matches of one
-item that keep their distance in the document belong together. They count as a leak when they
-cover at least 0.8 of the value, the document repeats the value that stands for it.
+take part with the names as plain words, so that copies in other case are found. Windows of nothing
+but open values match only where the values are the same.
+
+Matches of one item that keep their distance in the document, or shift it by the few words by which a
+value is longer, belong together. They count as a leak when they cover at least 0.8 of the item's
+windows, each counted once, and when wherever the item repeats a value, the document repeats the
+value that stands for it.
 
 Each character of a script without spaces counts as a word. An item with fewer than five words
 matches only texts that consist of it alone.
@@ -14,13 +18,15 @@ matches only texts that consist of it alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialframe.llm.workspace import settled
 
 WINDOW = 5
 MIN_SHARE = 0.8
+#: Words by which longer or shorter values may shift the rest of an item within a document.
+MAX_SHIFT = 10
 #: Benchmark windows up to which their table, about 100 bytes a row, is sent to all
 #: executors; a larger one is joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
@@ -125,26 +131,29 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     items = settled(template_windows(benchmark.select("item_id", "text"), "item_id", window), "benchmark-windows")
     items = items.select(
         "item_id", "template", F.col("n_windows").alias("item_windows"), F.col("place").alias("item_place"),
-        F.col("slots").alias("item_slots"),
+        F.col("slots").alias("item_slots"), F.coalesce(F.size("slots") == window, F.lit(False)).alias("open"),
     )
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     met = template_windows(docs.select("doc_id", "text"), "doc_id", window).drop("n_windows").join(items, "template")
+    # a window of nothing but values says nothing unless they are the same
+    met = met.where(~F.col("open") | (F.col("slots") == F.col("item_slots")))
     # one pair (item's value, document's value) for each slot of the aligned windows
     pairs = F.coalesce(
         F.zip_with("item_slots", "slots", lambda a, b: F.struct(a.alias("item"), b.alias("doc"))),
         F.expr("cast(array() as array<struct<item: string, doc: string>>)"),
     )
     aligned = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("first_word")).agg(
-        F.countDistinct("item_place").alias("found"), F.first("item_windows").alias("item_windows"),
+        F.collect_set("item_place").alias("found"), F.first("item_windows").alias("item_windows"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
     agree = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
-    return (
-        aligned.where(agree).groupBy("doc_id", "item_id")
-        .agg(F.least(F.lit(1.0), F.sum("found") / F.first("item_windows")).alias("share"), F.min("first_word").alias("first_word"))
-        .where(F.col("share") >= min_share)
-    )
+    # each of the item's windows counts once, however often the document repeats it
+    near = Window.partitionBy("doc_id", "item_id").orderBy("first_word").rangeBetween(0, MAX_SHIFT)
+    share = F.size(F.array_distinct(F.flatten(F.collect_list("found").over(near)))) / F.col("item_windows")
+    chains = aligned.where(agree).select("doc_id", "item_id", "first_word", share.alias("share")).where(F.col("share") >= min_share)
+    best = chains.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("first_word")).alias("back"))).alias("best"))
+    return best.select("doc_id", "item_id", "best.share", (-F.col("best.back")).alias("first_word"))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:

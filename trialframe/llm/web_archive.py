@@ -127,14 +127,14 @@ def records(stream) -> Iterator[bytes]:
 
 
 def revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """Rows (page_id, refers_to) for pages whose payload is stored with a later page."""
+    """Rows (page_id, digest, refers_to) for payloads that are stored with a later page, one for each page and payload."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digests = settled(
         pages.where(F.octet_length(payload) >= min_bytes).select("page_id", F.unhex(F.sha1(payload)).alias("digest")), "payload-digests"
     )
     stored = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     # both sides of the join are shuffled for it alone, so that Spark can split a payload that very many pages share
-    return digests.join(settled(stored.drop("n"), "shared-payloads"), "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    return digests.join(settled(stored.drop("n"), "shared-payloads"), "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
@@ -143,12 +143,14 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     ``folder`` is a path or URI that every executor can write to; by default a new folder
     beside the session's checkpoints. A NULL html is an empty payload, a NULL url becomes the
     page's own URN, and other columns are left out. An empty table gives an empty manifest.
+    Repeated rows get a record each.
     """
     spark = pages.sparkSession
     ship_package(spark)
     folder = (folder or new_run_folder(spark, "web-archives")).rstrip("/")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.join(settled(revisits(pages), "revisits"), "page_id", "left")
+    rows = rows.withColumn("digest", F.unhex(F.sha1(F.col("html").cast("binary"))))
+    rows = rows.join(settled(revisits(pages), "revisits"), ["page_id", "digest"], "left").drop("digest")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive, name, count = None, f"{folder}/part-{uuid.uuid4().hex}.warc.zst", 0
