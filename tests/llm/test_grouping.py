@@ -1,9 +1,12 @@
+import os
 import random
+import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from trialframe.llm import sharding, simhash, sketch
+from trialframe.llm import bpe, personal_data, sharding, simhash, sketch
 from trialframe.llm.components import components
 from trialframe.llm.web_archive import read_archives, write_archives
 
@@ -109,3 +112,24 @@ def test_repeated_pages_get_a_record_each(spark):
     assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found) == [
         (1, 1500, "response", None), (1, 1500, "revisit", 2), (1, 1500, "revisit", 2), (2, 1500, "response", None),
         (3, 900, "response", None), (4, 900, "response", None)]
+
+
+def test_helper_columns_leave_the_callers_alone(spark, texts):
+    names = ["features", "toxicity", "tokens", "base_spans", "more", "found_token", "slot"]
+    docs = texts([(1, "mail jo@example.org now"), (2, None)]).withColumns({n: F.lit(n) for n in names})
+    redacted = personal_data.redact(docs)
+    coded = bpe.encode_and_decode(redacted)
+    assert [tuple(r[n] for n in names) for r in coded.collect()] == [tuple(names)] * 2
+    assert {r.text for r in redacted.collect()} == {"mail [EMAIL] now", None}
+
+
+def test_equal_rows_are_near_duplicates_and_share_a_shard(spark, texts):
+    words = [f"word{i}" for i in range(40)]
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(words)), (3, " ".join(words[::-1])), (4, None), (4, None)]
+    docs = texts(rows)
+    assert sorted((r.doc_id, r.text) for r in simhash.keep_one_per_group(docs).collect()) == [(1, rows[0][1]), (3, rows[3][1]), (4, None)]
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "shards")
+    sharding.write_shards(docs, folder, 2)
+    written = spark.read.parquet(folder)
+    assert sorted((r.doc_id, r.text or "") for r in written.collect()) == sorted((i, t or "") for i, t in rows)
+    assert written.groupBy("doc_id").agg(F.countDistinct("shard").alias("n")).where("n > 1").isEmpty()

@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialframe.llm.workspace import free_name
 from trialframe.session import ship_package
 
 #: Symbols up to which a word is merged by scanning its rank array.
@@ -208,8 +209,9 @@ def encode_and_decode(docs: DataFrame, vocabulary_path: str | None = None) -> Da
                 yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
 
     coded = F.arrow_udf(tokens, "struct<ids: binary, decoded: string>")(F.col("text"))
-    return docs.withColumn("_tokens", coded).withColumns({
-        "token_ids": F.col("_tokens.ids"),
-        "n_tokens": (F.octet_length("_tokens.ids") / 4).cast("long"),
-        "decoded": F.col("_tokens.decoded"),
-    }).drop("_tokens")
+    both = free_name(docs, "tokens")
+    return docs.withColumn(both, coded).withColumns({
+        "token_ids": F.col(f"{both}.ids"),
+        "n_tokens": (F.octet_length(f"{both}.ids") / 4).cast("long"),
+        "decoded": F.col(f"{both}.decoded"),
+    }).drop(both)

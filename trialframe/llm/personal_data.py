@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.llm.trees import probability_sql
-from trialframe.llm.workspace import settled
+from trialframe.llm.workspace import free_name, settled
 
 #: Where a search may begin, so that long runs are read once: after a character that cannot
 #: belong to the match, or where the match before it ended.
@@ -179,14 +179,15 @@ class SpanSelector:
         before = "substring(text, greatest(m.start - 31, 1), least(m.start, 32))"
         score = probability_sql(self.model, "x")
         chosen = f"exists(array({features_sql('m.value', before)}), x -> {score} >= {self.threshold!r}D)"
+        names = {kind: free_name(docs, f"found_{kind}") for kind in GENERATORS}
         for kind, pattern in GENERATORS.items():
             found = F.when(text.rlike("[0-9=:]"), matches(text, pattern)).otherwise(F.expr(f"cast(array() as {_MATCHES})"))
-            docs = docs.withColumn(f"_{kind}", found)
+            docs = docs.withColumn(names[kind], found)
         spans = [
-            F.expr(f"transform(filter(_{kind}, m -> {chosen}), m -> struct('{kind}' as kind, m.start as start, m.end as end))")
+            F.expr(f"transform(filter({names[kind]}, m -> {chosen}), m -> struct('{kind}' as kind, m.start as start, m.end as end))")
             for kind in GENERATORS
         ]
-        return docs.withColumn(column, reduce(add_disjoint, spans)).drop(*[f"_{kind}" for kind in GENERATORS])
+        return docs.withColumn(column, reduce(add_disjoint, spans)).drop(*names.values())
 
 
 def add_disjoint(spans: Column, more: Column) -> Column:
@@ -206,8 +207,9 @@ def find_personal_data(
     selector = selector or SpanSelector(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumn(base, F.concat(*base_spans(text).values()))
-    found = selector.with_spans(found, "_more")
-    return found.withColumn(every, add_disjoint(F.col(base), F.col("_more"))).drop("_more")
+    more = free_name(found, "more")
+    found = selector.with_spans(found, more)
+    return found.withColumn(every, add_disjoint(F.col(base), F.col(more))).drop(more)
 
 
 def redact(docs: DataFrame, selector: SpanSelector | None = None) -> DataFrame:
@@ -218,8 +220,9 @@ def redact(docs: DataFrame, selector: SpanSelector | None = None) -> DataFrame:
     Texts without spans, NULL ones included, stay as they are.
     """
     columns = docs.columns
-    found = find_personal_data(docs, selector, "_base", "_spans")
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    spans = free_name(docs, "spans")
+    found = find_personal_data(docs, selector, free_name(docs, "base_spans"), spans)
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def step(done: Column, s: Column) -> Column:
         gap = F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"])
@@ -232,8 +235,8 @@ def redact(docs: DataFrame, selector: SpanSelector | None = None) -> DataFrame:
         ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
         lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))),
     )
-    found = found.withColumn("text", F.when(F.size("_spans") > 0, cleaned).otherwise(F.col("text")))
+    found = found.withColumn("text", F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text")))
     if "n_chars" in columns:
-        changed = F.when(F.size("_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+        changed = F.when(F.size(spans) > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
         found = found.withColumn("n_chars", changed)
     return found.select(columns)

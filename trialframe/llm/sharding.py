@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialframe.llm.workspace import free_name
 from trialframe.operators.ranking import exact_positions
 
 #: Bits per dimension of the curve; three dimensions give 4,096 cells.
@@ -71,8 +72,13 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
-    """Writes ``docs`` to a new folder ``path``, one subfolder per shard, in curve order."""
-    placed = docs.join(assign_shards(docs, shards).select("doc_id", "shard", "slot"), "doc_id")
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").drop("slot").write.partitionBy(
+    """Writes ``docs`` to a new folder ``path``, one subfolder per shard, in curve order. Rows
+    that share their id and text go to the same shard."""
+    slot, checksum = free_name(docs, "slot"), free_name(docs, "text_crc32")
+    places = assign_shards(docs, shards).groupBy("doc_id", F.col("text_crc32").alias(checksum)).agg(
+        F.min("shard").alias("shard"), F.min("slot").alias(slot)
+    )
+    placed = docs.drop("shard").withColumn(checksum, F.crc32(F.coalesce("text", F.lit("")))).join(places, ["doc_id", checksum])
+    placed.repartitionByRange("shard", slot).sortWithinPartitions("shard", slot).drop(slot, checksum).write.partitionBy(
         "shard"
     ).parquet(path)

@@ -138,7 +138,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = MAX
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near-duplicates: of each group, that with the smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    spare = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """The documents without near-duplicates: of each group, that with the smallest ``doc_id``. Of rows
+    that are equal in all columns one stays."""
+    groups = near_duplicate_groups(docs, shingle, max_bits).groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") != F.col("component_id")).alias("spare"), F.count("*").alias("n")
+    )
+    special = settled(groups.where("spare or n > 1"), "simhash-spare")
+    once = docs.join(special.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(special.where("not spare").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return once.unionByName(repeated.dropDuplicates())

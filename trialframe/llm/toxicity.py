@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.llm.trees import probability_sql, steps_sql
-from trialframe.llm.workspace import settled
+from trialframe.llm.workspace import free_name, settled
 from trialframe.session import ship_package
 
 #: Insults in English, German, French and Spanish that the learnt lexicon starts from.
@@ -165,10 +165,12 @@ def train_toxicity_model(training: DataFrame) -> ToxicityModel:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity_score") -> DataFrame:
     """Adds the calibrated probability that a text is toxic; a NULL text counts as empty."""
-    scored = with_features(docs, model.terms, "_features")
-    return scored.withColumn(column, F.expr(f"transform(array(_features), x -> {model.score_sql})[0]")).drop("_features")
+    features = free_name(docs, "features")
+    scored = with_features(docs, model.terms, features)
+    return scored.withColumn(column, F.expr(f"transform(array({features}), x -> {model.score_sql})[0]")).drop(features)
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
-    return score_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < threshold).select(docs.columns)
+    score = free_name(docs, "toxicity")
+    return score_toxicity(docs, model, score).where(F.col(score) < threshold).select(docs.columns)
