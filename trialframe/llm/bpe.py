@@ -31,9 +31,9 @@ SHORT_WORD = 96
 #: Words merged side by side in one matrix.
 MATRIX_ROWS = 4096
 #: Stretches of text kept per Python worker; a full cache is emptied and filled again.
-CACHE_ENTRIES = 200_000
+CACHE_ENTRIES = 100_000
 #: Texts encoded and answered together, so that their unseen words share matrices.
-BATCH_ROWS = 512
+BATCH_ROWS = 256
 #: Characters that Python counts as white space and the vocabulary's splitter does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 UNRANKED = 1 << 60
