@@ -1,10 +1,12 @@
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from trialframe.llm import decontamination, personal_data, repeated_lines, toxicity
 from trialframe.llm.quality import score_quality, train_quality_model
+from trialframe.llm.spans import add_disjoint
 
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -62,6 +64,38 @@ def test_plain_numbers_are_redacted_after_a_hint(texts, selector):
     assert "12345678" not in rows[1] and "123456789" not in rows[2] and rows[3] == "We counted the 12345678 stars."
 
 
+def test_every_number_of_a_list_is_redacted(texts, selector):
+    # made-up account numbers
+    numbers = [str(12345678 + 7654321 * i) for i in range(10)]
+    docs = texts([(1, "account numbers " + " ".join(numbers) + " end"), (2, "account no. " + ", ".join(numbers) + " end"), (3, "pages " + " ".join(numbers))])
+    rows = {r.doc_id: r.text for r in personal_data.redact(docs, selector).collect()}
+    assert rows == {
+        1: "account numbers " + " ".join(["[NUMBER]"] * 10) + " end", 2: "account no. " + ", ".join(["[NUMBER]"] * 10) + " end",
+        3: "pages " + " ".join(numbers),
+    }
+
+
+def test_disjoint_spans_equal_a_direct_comparison(spark):
+    draw = Random(5)
+
+    def some(kind, n):
+        return [(kind, start, start + draw.randint(1, 6)) for start in (draw.randrange(60) for _ in range(n))]
+
+    rows = [(some("a", draw.randrange(9)), some("b", draw.randrange(9))) for _ in range(200)]
+    kind = "array<struct<kind: string, start: int, end: int>>"
+    found = spark.createDataFrame(rows, f"x {kind}, y {kind}").select("x", "y", add_disjoint(F.col("x"), F.col("y")).alias("both"))
+    for row in found.collect():
+        assert row.both == row.x + [m for m in row.y if not any(s.start < m.end and m.start < s.end for s in row.x)]
+
+
+def test_texts_with_very_many_addresses(spark, texts, selector):
+    # made-up addresses, far apart and deep inside a long text
+    n = 60_000
+    text = " ".join(f"é{i} jo{i}@example.org" for i in range(n))
+    row = personal_data.redact(texts([(1, text)]), selector).first()
+    assert row.text == " ".join(f"é{i} [EMAIL]" for i in range(n))
+
+
 def test_benchmark_items_are_found_with_other_numbers_and_names(spark, texts):
     item = "a train with Anna leaves at 12.5 km from town and Anna waits 30 minutes for the next train home"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")

@@ -5,7 +5,8 @@ checked by their rules. For what has no such rule (passwords, access tokens, nat
 account numbers), generators propose every long mixed token, number group and assignment;
 their spans may overlap. Boosted trees score each candidate by its format and the text before
 it, and a threshold, calibrated to a wanted precision on held-out examples, selects what is
-redacted. The trees become SQL expressions, so that texts are never shuffled.
+redacted. The trees become SQL expressions, so that texts are never shuffled. A text may be of
+any length and hold any number of matches.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialframe.llm.spans import add_disjoint, cut, pieces, running
 from trialframe.llm.trees import probability_sql
 from trialframe.llm.workspace import free_name, settled
 
@@ -31,18 +33,27 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: A number, perhaps with points or hyphens inside.
+_GROUP = r"[0-9]++(?:[.-][0-9]++)*+(?![A-Za-z0-9-])"
 #: Generators of candidates, in order of preference where they overlap.
 GENERATORS = {
     "assignment": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api_?key)\x20?[=:]\x20?[\"']?[^\s\"']{4,}+",
     "token": r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{12,}+(?![A-Za-z0-9_/+=-])",
-    "number": r"(?<![A-Za-z0-9.-])[0-9](?:[\x20.-]?[0-9]){6,30}+(?![A-Za-z0-9-])",
+    # blanks join short groups only, as in "1234 5678 90"; a longer number stands by itself
+    "number": rf"(?<![A-Za-z0-9.-])(?:(?=[0-9]{{7}}){_GROUP}|{_GROUP}(?:\x20(?![0-9]{{7}}){_GROUP})*+)",
 }
+#: Digits that a number needs to be a candidate.
+MIN_DIGITS = 7
+#: What stands between the members of a list. They share the text before its first one as their context.
+LIST_JOINT = r"^[\s,;]{0,3}(?:(?:and|or|und|oder|et|ou|y|o)\s)?$"
+#: Code points before a candidate that may hold a hint.
+CONTEXT = 32
 #: Labelled examples made for training, boosting rounds, and precision wanted of the threshold.
 TRAINING_EXAMPLES = 3000
 BOOSTING_ROUNDS = 10
 MIN_PRECISION = 0.99
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
-_MATCHES = "array<struct<start: int, end: int, value: string>>"
+_MATCHES = "array<struct<start: int, end: int, value: string, listed: boolean>>"
 
 
 def _digits(value: Column) -> Column:
@@ -71,19 +82,30 @@ RULES = {
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All leftmost matches of ``pattern``: array of (start, end, value), in code points."""
-    between, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.expr(f"cast(array() as {_MATCHES})")
-    steps = F.zip_with(F.slice(between, 1, F.size(values)), values, lambda gap, v: F.struct(F.length(gap).alias("gap"), v.alias("value")))
-
-    def step(done: Column, match: Column) -> Column:
-        start = done["at"] + match["gap"]
-        end = start + F.length(match["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(F.size(values) > 0, found).otherwise(none)
+    """All leftmost matches of ``pattern``: array of (start, end, value, listed), in code points. A match
+    is listed if only a comma, a blank or the like parts it from what stands before it."""
+    def lengths(gap: Column, value: Column) -> Column:
+        end = F.length(gap) + F.length(value)
+        return F.struct(end.alias("end"), value.alias("value"), gap.rlike(LIST_JOINT).alias("listed"))
+
+    steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lengths)
+    placed = running(F.filter(steps, lambda m: m["value"].isNotNull()), lambda earlier, m: m.withField("end", earlier["end"] + m["end"]))
+    return F.transform(placed, lambda m: F.struct(
+        (m["end"] - F.length(m["value"])).alias("start"), m["end"].alias("end"), m["value"].alias("value"), m["listed"].alias("listed")
+    ))
+
+
+def with_context(found: Column, parts: Column) -> Column:
+    """Matches as (start, end, value, before), where ``before`` is the text before the match or its list."""
+    firsts = F.transform(found, lambda m, i: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
+        F.when((i > 0) & m["listed"], 0).otherwise(m["start"]).alias("first"),
+    ))
+    placed = running(firsts, lambda earlier, m: m.withField("first", F.greatest(earlier["first"], m["first"])))
+    return F.transform(placed, lambda m: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
+        cut(parts, F.greatest(m["first"] - CONTEXT, F.lit(0)), m["first"]).alias("before"),
+    ))
 
 
 def base_spans(text: Column) -> dict[str, Column]:
@@ -176,23 +198,23 @@ class SpanSelector:
         """Adds the selected candidates of ``text`` as (kind, start, end); of overlapping ones,
         that of the first generator."""
         text = F.coalesce("text", F.lit(""))
-        before = "substring(text, greatest(m.start - 31, 1), least(m.start, 32))"
         score = probability_sql(self.model, "x")
-        chosen = f"exists(array({features_sql('m.value', before)}), x -> {score} >= {self.threshold!r}D)"
+        chosen = f"exists(array({features_sql('m.value', 'm.before')}), x -> {score} >= {self.threshold!r}D)"
+        enough = {"number": f"length(regexp_replace(m.value, '[^0-9]', '')) >= {MIN_DIGITS} and "}
         names = {kind: free_name(docs, f"found_{kind}") for kind in GENERATORS}
+        parts = free_name(docs, "pieces")
+        docs = docs.withColumn(parts, pieces(text))
         for kind, pattern in GENERATORS.items():
             found = F.when(text.rlike("[0-9=:]"), matches(text, pattern)).otherwise(F.expr(f"cast(array() as {_MATCHES})"))
-            docs = docs.withColumn(names[kind], found)
+            docs = docs.withColumn(names[kind], with_context(found, F.col(parts)))
         spans = [
-            F.expr(f"transform(filter({names[kind]}, m -> {chosen}), m -> struct('{kind}' as kind, m.start as start, m.end as end))")
+            F.expr(
+                f"transform(filter({names[kind]}, m -> {enough.get(kind, '')}{chosen}), "
+                f"m -> struct('{kind}' as kind, m.start as start, m.end as end))"
+            )
             for kind in GENERATORS
         ]
-        return docs.withColumn(column, reduce(add_disjoint, spans)).drop(*names.values())
-
-
-def add_disjoint(spans: Column, more: Column) -> Column:
-    """``spans`` followed by those of ``more`` that overlap none of them."""
-    return F.concat(spans, F.filter(more, lambda m: ~F.exists(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))))
+        return docs.withColumn(column, reduce(add_disjoint, spans)).drop(parts, *names.values())
 
 
 def find_personal_data(
@@ -223,18 +245,17 @@ def redact(docs: DataFrame, selector: SpanSelector | None = None) -> DataFrame:
     spans = free_name(docs, "spans")
     found = find_personal_data(docs, selector, free_name(docs, "base_spans"), spans)
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    parts, reach = free_name(found, "pieces"), free_name(found, "reach")
+    # each span with the furthest end up to it
+    reached = running(ordered, lambda earlier, s: s.withField("end", F.greatest(earlier["end"], s["end"])))
+    found = found.withColumns({parts: pieces(F.col("text")), reach: reached})
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"])
-        new = F.concat(done["text"], gap, F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], new).otherwise(done["text"]).alias("text")
-        )
+    def replaced(s: Column, i: Column) -> Column:
+        at = F.when(i > 0, F.col(reach)[i - 1]["end"]).otherwise(0)
+        return F.when(s["start"] >= at, F.concat(cut(F.col(parts), at, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
 
-    cleaned = F.aggregate(
-        ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-        lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))),
-    )
+    rest = cut(F.col(parts), F.element_at(reach, -1)["end"], F.length("text"))
+    cleaned = F.concat(F.array_join(F.transform(reach, replaced), ""), rest)
     found = found.withColumn("text", F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text")))
     if "n_chars" in columns:
         changed = F.when(F.size(spans) > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
