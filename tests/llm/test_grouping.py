@@ -70,6 +70,14 @@ def test_shards_are_even_and_slots_have_no_gap(texts, n):
     assert all(sorted(r.slot for r in placed if r.shard == s) == list(range(sizes[s])) for s in sizes)
 
 
+def test_sources_with_a_long_common_beginning_are_told_apart(spark):
+    sources = [f"https://example.org/archive/{i:02d}" for i in range(32)]
+    rows = spark.createDataFrame([(s, None if i else "") for s in sources for i in range(5)], "source string, lang string")
+    levels = sharding.text_levels(rows.select("source", F.coalesce("lang", F.lit("")).alias("lang")), ["source", "lang"], 160)
+    placed = {(r.source, r.level, r.other) for r in rows.fillna("").select("source", levels["source"].alias("level"), levels["lang"].alias("other")).collect()}
+    assert placed == {(s, i // 2, 0) for i, s in enumerate(sources)}
+
+
 def test_curve_visits_neighbouring_cells():
     cells = sharding.hilbert_cells(3)
     assert len({c[:3] for c in cells}) == 512

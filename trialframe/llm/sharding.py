@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.llm.workspace import free_name
-from trialframe.operators.ranking import exact_positions
+from trialframe.llm.workspace import free_name, settled
+from trialframe.operators.ranking import exact_positions, running
 
 #: Bits per dimension of the curve; three dimensions give 4,096 cells.
 CURVE_BITS = 4
@@ -41,10 +41,25 @@ def hilbert_cells(bits: int = CURVE_BITS) -> list[tuple[int, int, int, int]]:
     return cells
 
 
-def _as_number(text: str) -> Column:
-    """The first seven bytes as a number, which keeps their order; NULL counts as 0."""
-    head = F.rpad(F.hex(F.substring(F.encode(F.col(text), "UTF-8"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(0.0))
+def text_levels(rows: DataFrame, names: list[str], n: int) -> dict[str, Column]:
+    """Level of each text column, from 0 to 2 ** CURVE_BITS - 1, by the share of the ``n`` rows whose values are
+    smaller. Equal values have one level, whatever they begin with.
+
+    The distinct values are counted and put in order by Spark; the driver gets one value for each level.
+    """
+    steps = 1 << CURVE_BITS
+    values = F.inline(F.array(*[F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in names]))
+    counts = rows.select(values).groupBy("name", "value").agg(F.count("*").alias("rows"))
+    ordered = settled(counts.repartitionByRange("name", "value").withColumn("part", F.spark_partition_id()), "metadata-values")
+    below = running(ordered, ["name"], "part", "value", below=("sum", F.col("rows"), "before"))
+    level = F.expr(f"below * {steps} div {max(n, 1)}").alias("level")
+    firsts = below.groupBy("name", level).agg(F.min("value").alias("value")).where("level > 0").collect()
+
+    def place(name: str) -> Column:
+        cuts = [min((r.value for r in firsts if r.name == name and r.level >= k), key=str.encode, default=None) for k in range(1, steps)]
+        return sum(((F.col(name) >= cut).cast("int") for cut in cuts if cut is not None), F.lit(0))
+
+    return {name: place(name) for name in names}
 
 
 def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -58,11 +73,11 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        _as_number("lang").alias("x"), _as_number("source").alias("y"), F.octet_length(text).cast("double").alias("z"),
+        F.coalesce("lang", F.lit("")).alias("x"), F.coalesce("source", F.lit("")).alias("y"), F.octet_length(text).cast("double").alias("z"),
     )
     steps = 1 << CURVE_BITS
-    cuts = rows.agg(*[F.percentile_approx(c, [i / steps for i in range(1, steps)], 1000).alias(c) for c in "xyz"]).first()
-    level = {c: sum(((F.col(c) > cut).cast("int") for cut in cuts[c] or []), F.lit(0)) for c in "xyz"}
+    sizes = rows.agg(F.count("*").alias("n"), F.percentile_approx("z", [i / steps for i in range(1, steps)], 1000).alias("cuts")).first()
+    level = text_levels(rows, ["x", "y"], sizes.n) | {"z": sum(((F.col("z") > cut).cast("int") for cut in sizes.cuts or []), F.lit(0))}
     curve = docs.sparkSession.createDataFrame(hilbert_cells(), "x int, y int, z int, curve_place int")
     placed = rows.withColumns(level).join(F.broadcast(curve), ["x", "y", "z"]).drop("x", "y", "z")
     ranked = exact_positions(placed, ["curve_place", "text_crc32", "doc_id"])
