@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,10 @@ SEED_TERMS = frozenset(
 ADDRESS = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu toi ton ta vous votre tú usted eres tus vosotros".split())
 #: Digits and symbols that stand for letters in disguised words.
 DISGUISES = str.maketrans("013457@$!|", "oieastasii")
-#: Labelled rows that are learnt from, and terms that are kept, at most.
+#: Labelled rows that are learnt from, at most. They also bound the number of learnt terms.
 MAX_TRAINING_ROWS = 12_000
-MAX_TERMS = 5000
+#: Parts of these rows; the features of each come from terms that the others taught.
+FOLDS = 3
 #: A learnt term occurs in so many different toxic texts, and in so few others by share.
 MIN_TOXIC_TEXTS = 6
 MIN_TOXIC_SHARE = 0.95
@@ -129,7 +131,7 @@ def learn_terms(training: DataFrame) -> frozenset[str]:
     texts = found.groupBy("w.copy").agg(F.min_by(F.struct("label", "w.terms"), "doc_id").alias("t")).select("t.*")
     counts = texts.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
     telling = counts.where((F.col("toxic") >= MIN_TOXIC_TEXTS) & (F.col("toxic") >= MIN_TOXIC_SHARE * F.col("n")))
-    return frozenset(r.term for r in telling.orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect())
+    return frozenset(r.term for r in telling.select("term").collect())
 
 
 @dataclass
@@ -143,13 +145,18 @@ class ToxicityModel:
 def train_toxicity_model(training: DataFrame) -> ToxicityModel:
     """Fits rows (doc_id, text, label) of bounded number; a quarter of them calibrates.
 
+    A text's own label never shapes the terms behind its features, so trees and calibration see
+    them as they will be on new texts. The model then keeps the terms that all rows teach.
+
     Without rows of both labels in either part, every text scores the share of label 1, or 0
     without rows.
     """
     ship_package(training.sparkSession)
     training = settled(training, "toxicity-training")
     terms = learn_terms(training)
-    rows = settled(with_features(training, terms, "x").select("doc_id", "label", "x").coalesce(1), "toxicity-features")
+    fold = F.expr(f"pmod(xxhash64(text), {FOLDS})")
+    parts = [with_features(training.where(fold == k), learn_terms(training.where(fold != k)), "x") for k in range(FOLDS)]
+    rows = settled(reduce(DataFrame.union, parts).select("doc_id", "label", "x").coalesce(1), "toxicity-features")
     rows = rows.withColumn("calibrates", F.expr("pmod(xxhash64(doc_id), 4) = 0"))
     if rows.groupBy("calibrates").agg(F.countDistinct("label").alias("n")).where("n = 2").count() < 2:
         return ToxicityModel(terms, f"{float(rows.agg(F.avg('label')).first()[0] or 0)!r}D")
